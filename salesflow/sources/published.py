@@ -61,7 +61,12 @@ def write_months(
     else:
         writer = writer.option("partitionOverwriteMode", "static")
     writer.partitionBy(partition_column).parquet(path)
-    return int(observed.get.get("rows", 0))
+    try:
+        return int(observed.get["rows"])
+    except Exception:
+        # An input with no partitions runs no task, so no metric is reported; it is empty
+        # or tiny, and counting it directly is cheap.
+        return int(df.count())
 
 
 def insert_new_rows(
@@ -90,26 +95,6 @@ def insert_new_rows(
     return write_months(fresh.select(*schema.fieldNames()), path, mode="append")
 
 
-def compact_months(
-    spark: SparkSession,
-    source_path: str,
-    target_path: str,
-    schema: T.StructType | None = None,
-    files_per_month_bytes: int = 128 * 1024 * 1024,
-) -> int:
-    """Rewrite a published table into a new folder with evenly sized files per month.
-
-    The rewrite goes to ``target_path`` and readers switch to it once it is complete, so
-    nobody sees a half-compacted month. Rows are rebalanced on the month with an advisory
-    partition size, which gives each month a few files of similar size.
-    """
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(files_per_month_bytes))
-    try:
-        return write_months(read_published(spark, source_path, schema), target_path)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-
-
 def month_diff(published: DataFrame, batch: DataFrame, key: Sequence[str] = DATA_COLUMNS) -> DataFrame:
     """Per month: published rows, batch rows, rows in both, only published, only batch.
 
