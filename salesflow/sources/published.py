@@ -26,10 +26,19 @@ def published_schema(ntz: bool = True, columns: Sequence[str] = DATA_COLUMNS) ->
 
 
 def read_published(
-    spark: SparkSession, path: str, schema: T.StructType | None = None
+    spark: SparkSession, path: str, schema: T.StructType | None = None, missing_ok: bool = False
 ) -> DataFrame:
-    """The published table; an explicit schema lets an empty output read back too."""
-    return spark.read.schema(schema or published_schema()).parquet(path)
+    """The published table; an explicit schema lets an empty output read back too.
+
+    With ``missing_ok`` a folder that does not exist yet reads as an empty table.
+    """
+    schema = schema or published_schema()
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if missing_ok and "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def read_months(
@@ -75,17 +84,25 @@ def insert_new_rows(
     path: str,
     schema: T.StructType | None = None,
     key: Sequence[str] = DATA_COLUMNS,
+    months: Sequence[str | None] | None = None,
 ) -> int:
     """Append to the published table only rows whose key values are not there yet.
 
     Existing files are never rewritten; the new rows are appended into their month folders.
     Matching is NULL-safe on all key columns, and the new rows are deduplicated first, so
-    running the same merge twice inserts nothing the second time.
+    running the same merge twice inserts nothing the second time. When ``months`` lists the
+    months the new rows can fall in (the month follows from the order date, part of the
+    key), only those partitions of the table are read for the comparison.
     """
     schema = schema or published_schema()
-    existing = read_published(spark, path, schema).select(
-        *[F.col(c).alias(f"__old_{c}") for c in key]
-    )
+    existing = read_published(spark, path, schema, missing_ok=True)
+    if months is not None:
+        named = [m for m in months if m is not None]
+        keep = F.col(REPORT_MONTH_COLUMN).isin(named) if named else F.lit(False)
+        if any(m is None for m in months):
+            keep = keep | F.col(REPORT_MONTH_COLUMN).isNull()
+        existing = existing.where(keep)
+    existing = existing.select(*[F.col(c).alias(f"__old_{c}") for c in key])
     distinct_new = new_rows.dropDuplicates(list(key))
     cond = None
     for c in key:
