@@ -73,3 +73,16 @@ def csv_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_lines.malformed_lines(_lines(spark, tables_dir)).select(
         "source_file", "line_no", "field_count", "header_field_count"
     )
+
+
+def rejected_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files whose header breaks the sales_orders contract, with the header line:
+    the quarantine list a folder scan produces, so someone can fix and resend them."""
+    return csv_lines.rejected_files(_lines(spark, tables_dir), contract_names(spark, tables_dir))
+
+
+REJECTED_CSV_FILES_SQL = """
+WITH c AS (SELECT list(column_name ORDER BY position) AS names FROM column_contracts WHERE contract = 'sales_orders')
+SELECT source_file, line AS header_line FROM order_csv_lines, c
+WHERE line_no = 1 AND string_split(line, ',') <> c.names
+"""

@@ -117,3 +117,9 @@ def test_line_numbers_survive_split_files(spark, scratch):
         assert lines.count() == n and bad == 0
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rejected_csv_files(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    assert_same(q.rejected_csv_files(spark, tables), tables, q.REJECTED_CSV_FILES_SQL)
