@@ -29,27 +29,27 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+def _digits(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).try_cast("int")
 
 
 def parse_order_time(c: Column | str, ntz: bool = False) -> Column:
     """Order date text read strictly as ``MM/dd/yy HH:mm``; NULL when it does not fit.
 
-    Returns TIMESTAMP_NTZ when ``ntz`` is true, else TIMESTAMP holding the same wall-clock
-    time in the session time zone.
+    One regular expression checks the exact shape; the fields then sit at fixed positions
+    and are cut out with ``substring``. Returns TIMESTAMP_NTZ when ``ntz`` is true, else
+    TIMESTAMP holding the same wall-clock time in the session time zone.
     """
     text = _as_column(c)
-    p = ORDER_TIME_PATTERN
     parsed = F.try_make_timestamp_ntz(
-        F.lit(2000) + _part(text, p, 3),
-        _part(text, p, 1),
-        _part(text, p, 2),
-        _part(text, p, 4),
-        _part(text, p, 5),
+        F.lit(2000) + _digits(text, 7, 2),
+        _digits(text, 1, 2),
+        _digits(text, 4, 2),
+        _digits(text, 10, 2),
+        _digits(text, 13, 2),
         F.lit(0),
     )
-    value = F.when(text.rlike(p), parsed)
+    value = F.when(text.rlike(ORDER_TIME_PATTERN), parsed)
     return value if ntz else value.cast("timestamp")
 
 
@@ -67,20 +67,17 @@ def order_date_only(ts: Column | str) -> Column:
 def audit_time(c: Column | str, separator: str) -> Column:
     """Audit-log time stamp as TIMESTAMP_NTZ; a missing fraction means zero, bad text NULL."""
     text = _as_column(c)
-    p = _AUDIT_TIME_TEMPLATE % separator
-    fraction = F.rpad(F.regexp_extract(text, p, 8), 6, "0")
-    seconds = F.concat(F.regexp_extract(text, p, 6), F.lit("."), fraction).try_cast(
-        "decimal(8,6)"
-    )
+    fraction = F.rpad(F.when(F.length(text) > 19, F.substring(text, 21, 6)).otherwise(F.lit("")), 6, "0")
+    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), fraction).try_cast("decimal(8,6)")
     parsed = F.try_make_timestamp_ntz(
-        _part(text, p, 1),
-        _part(text, p, 2),
-        _part(text, p, 3),
-        _part(text, p, 4),
-        _part(text, p, 5),
+        _digits(text, 1, 4),
+        _digits(text, 6, 2),
+        _digits(text, 9, 2),
+        _digits(text, 12, 2),
+        _digits(text, 15, 2),
         seconds,
     )
-    return F.when(text.rlike(p), parsed)
+    return F.when(text.rlike(_AUDIT_TIME_TEMPLATE % separator), parsed)
 
 
 def process_log_time(c: Column | str) -> Column:

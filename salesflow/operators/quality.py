@@ -96,8 +96,15 @@ def null_columns_report(
 
 
 def drop_null_rows(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
-    """Every row except those whose ``columns`` are all NULL; other columns do not count."""
-    return df.where(F.coalesce(*[_q(c) for c in columns]).isNotNull())
+    """Every row except those whose ``columns`` are all NULL; other columns do not count.
+
+    Written as a disjunction of ``IS NOT NULL`` tests so the Parquet scan receives it.
+    """
+    keep = None
+    for c in columns:
+        term = _q(c).isNotNull()
+        keep = term if keep is None else keep | term
+    return df.where(keep)
 
 
 # --- fingerprints and duplicates ------------------------------------------------------
@@ -248,8 +255,16 @@ def repeated_header_rows(
     columns: Sequence[str] = DATA_COLUMNS,
     header_names: Sequence[str] = CSV_HEADER_NAMES,
 ) -> DataFrame:
-    """Rows that are header lines concatenated into the data."""
-    return df.where(is_header_row(columns, header_names))
+    """Rows that are header lines concatenated into the data.
+
+    Plain equalities, so the Parquet scan can skip row groups whose statistics rule out
+    the header text.
+    """
+    cond = None
+    for c, name in zip(columns, header_names):
+        term = _q(c) == F.lit(name)
+        cond = term if cond is None else cond & term
+    return df.where(cond)
 
 
 def is_bad_date(date_column: str = "order_date") -> Column:

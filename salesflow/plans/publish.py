@@ -11,8 +11,9 @@ when it fails or finds a problem):
 6. ``convert to date only``   - add the ``yyyy-MM`` report month.
 7. ``write parquet``          - replace the output with one folder per month.
 
-Every figure the checks log comes from one profile query (one scan, one grouping of the
-data); the write is the second scan. Audit rows are buffered and appended at the end, one
+Every figure the checks log comes from one grouping of the input by all its values; the
+same grouping, kept across the two jobs, supplies the distinct rows that are written, so
+the input is scanned and shuffled once per run. Audit rows are buffered and appended at the end, one
 commit per log, in a ``finally`` block so a failed run still records why; ``flush_each_step``
 trades commits for durability when the driver might die mid-run.
 
@@ -29,6 +30,7 @@ import uuid as uuidlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,15 +86,19 @@ class PublishResult:
     failures: list[str] = field(default_factory=list)
 
 
-def profile_rows(df: DataFrame) -> Profile:
-    """Rows, distinct rows, NULLs per column and repeated joined-text digests, in one job.
+def group_rows(df: DataFrame) -> DataFrame:
+    """Distinct rows of ``df`` with their multiplicity ``__n``; repeats collapse map-side."""
+    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+
+
+def profile_grouped(grouped: DataFrame) -> Profile:
+    """Rows, distinct rows, NULLs per column and repeated joined-text digests of the rows
+    behind ``grouped`` (distinct rows with multiplicity ``__n``), in one job.
 
-    The rows are grouped by all their values (repeats collapse on the map side); the
-    distinct rows are then grouped by the ``||`` digest the duplicate warning reports.
+    The distinct rows are grouped once more by the ``||`` digest that the duplicate warning
+    reports; that grouping is over distinct rows, not raw ones.
     """
-    columns = df.columns
-    quoted = [F.col(f"`{c}`") for c in columns]
-    grouped = df.groupBy(*quoted).agg(F.count(F.lit(1)).alias("__n"))
+    columns = [c for c in grouped.columns if c != "__n"]
     by_digest = grouped.groupBy(concat_sha256([f"`{c}`" for c in columns]).alias("__h")).agg(
         F.sum("__n").alias("__rows"),
         F.count(F.lit(1)).alias("__distinct"),
@@ -112,6 +118,11 @@ def profile_rows(df: DataFrame) -> Profile:
     )
 
 
+def profile_rows(df: DataFrame) -> Profile:
+    """``profile_grouped`` of ``df``: one scan, one grouping by all values."""
+    return profile_grouped(group_rows(df))
+
+
 class _AuditBuffer:
     def __init__(self, spark: SparkSession, tables: audit.AuditTables, run_id: str,
                  clock: Callable[[], dt.datetime], process_name: str, flush_each_step: bool):
@@ -185,11 +196,15 @@ def publish_orders(
             result.status = "failed"
             raise PublishFailed(f"{step}: {message}", result)
 
+    grouped = None
     try:
         start = clock()
         try:
             df = source() if callable(source) else source
-            prof = profile_rows(df)
+            # The grouping by all values feeds both the profile and the written rows, so it
+            # is kept (spilling to disk as needed) and the input is scanned only once.
+            grouped = group_rows(df).persist(StorageLevel.MEMORY_AND_DISK)
+            prof = profile_grouped(grouped)
         except Exception as exc:  # the read failed: nothing to continue with
             log.error(STEP_LOAD, source_label or DEST_DATAFRAME, str(exc))
             result.failures.append(STEP_LOAD)
@@ -214,7 +229,7 @@ def publish_orders(
             log.step(STEP_NULL_COLUMNS, start, clock(), DEST_DATAFRAME, prof.rows, width)
 
         start = clock()
-        data = df.select(*[F.col(f"`{c}`") for c in columns]).dropDuplicates()
+        data = grouped.drop("__n")
         if prof.digest_duplicate_groups > 0:
             log.error(STEP_CHECK_DUPLICATES, DEST_DATAFRAME,
                       f"{MSG_DUPLICATES}{prof.digest_duplicate_groups}")
@@ -249,6 +264,8 @@ def publish_orders(
         return result
     finally:
         log.flush()
+        if grouped is not None:
+            grouped.unpersist()
 
 
 def run_audit_rows(spark: SparkSession, tables: audit.AuditTables, run_id: str) -> DataFrame:
