@@ -1,10 +1,12 @@
 """Structured Streaming ingest of arriving order files.
 
 ``start_folder_ingest`` reads a folder of order-row files as a stream (oldest files first),
-drops every row whose six data values were already emitted anywhere in the stream (state
-keyed by those values, kept for the life of the stream as exact deduplication requires;
-use the RocksDB state store for large state), parses the order time and month, and
-appends each micro-batch to the published table.
+drops every row whose six data values were already emitted anywhere in the stream, parses
+the order time and month, and appends each micro-batch to the published table. Exact
+deduplication over the whole stream must remember every distinct row for the life of the
+stream, so the state is keyed by the SHA-256 of the row written as JSON (NULLs and
+separators kept apart, 32 bytes per row) rather than by the row's text, which can run to
+kilobytes; use the RocksDB state store provider when that state outgrows memory.
 
 Each micro-batch is written below ``report_month=<m>/micro_batch=<id>/`` with dynamic
 partition overwrite, so a batch replayed after a failure replaces exactly the files of
@@ -29,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.constants import DATA_COLUMNS, DEST_PARQUET, ORDER_TIME_COLUMN, PROCESS_NAME, REPORT_MONTH_COLUMN, STEP_WRITE
 from salesflow.functions.dates import parse_order_time, report_month
+from salesflow.functions.fingerprints import json_sha256
 from salesflow.sources import audit_tables as audit
 from salesflow.sources.published import published_schema
 
@@ -48,6 +51,12 @@ def order_stream(
     )
 
 
+def _unique_rows(stream: DataFrame) -> DataFrame:
+    """Rows whose six data values were not emitted before, state keyed by their digest."""
+    keyed = stream.select(*DATA_COLUMNS).withColumn("__row_key", json_sha256(DATA_COLUMNS))
+    return keyed.dropDuplicates(["__row_key"]).drop("__row_key")
+
+
 def _with_month(df: DataFrame, ntz: bool) -> DataFrame:
     return df.withColumn(ORDER_TIME_COLUMN, parse_order_time(F.col("order_date"), ntz=ntz)).withColumn(
         REPORT_MONTH_COLUMN, report_month(F.col(ORDER_TIME_COLUMN))
@@ -95,7 +104,7 @@ def start_folder_ingest(
     if tables is not None:
         audit.ensure_audit_tables(spark, tables)
     stream = order_stream(spark, source_folder, source_schema, max_files_per_trigger)
-    unique = stream.select(*DATA_COLUMNS).dropDuplicates(list(DATA_COLUMNS))
+    unique = _unique_rows(stream)
     return (
         _with_month(unique, ntz)
         .writeStream.foreachBatch(_batch_writer(output_path, tables, run_id, spark))
@@ -128,7 +137,7 @@ def start_month_counts(
     """Running distinct-line counts per month; the complete result replaces ``output_path``
     after every micro-batch, and the checkpoint carries the state across restarts."""
     stream = order_stream(spark, source_folder, source_schema, max_files_per_trigger)
-    unique = stream.select(*DATA_COLUMNS).dropDuplicates(list(DATA_COLUMNS))
+    unique = _unique_rows(stream)
     counts = _with_month(unique, True).groupBy(REPORT_MONTH_COLUMN).agg(
         F.count(F.lit(1)).alias("line_count")
     )
@@ -164,8 +173,11 @@ def start_watermarked_dedup(
     timed = _with_month(stream.select(*DATA_COLUMNS), ntz=False).where(
         F.col(ORDER_TIME_COLUMN).isNotNull()
     )
-    unique = timed.withWatermark(ORDER_TIME_COLUMN, delay).dropDuplicatesWithinWatermark(
-        list(DATA_COLUMNS)
+    keyed = timed.withColumn("__row_key", json_sha256(DATA_COLUMNS))
+    unique = (
+        keyed.withWatermark(ORDER_TIME_COLUMN, delay)
+        .dropDuplicatesWithinWatermark(["__row_key"])
+        .drop("__row_key")
     )
     return (
         unique.writeStream.foreachBatch(_batch_writer(output_path, None, "", spark))
