@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.sources.scratch import checkpoint_root
+
 _PID = "__pos_partition"
 _IDX = "__pos_index"
 _COUNT = "__pos_count"
@@ -47,6 +49,7 @@ def with_global_position(
     the order total (add the remaining columns) when that matters.
     """
     n = _partitions(df, num_partitions)
+    checkpoint_root(df.sparkSession)
     ranked = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

@@ -7,8 +7,8 @@ restarted job skips committed arrivals. If it stopped after writing a batch but
 committing it, the batch runs again and inserts nothing twice, because the insert compares
 with the rows already published (only in the months the batch touches).
 
-The loop runs one distributed job per batch on the driver; the list of pending batch days
-is the only thing collected, and it is bounded by the number of arrival days.
+The loop runs a few distributed jobs per batch. What reaches the driver is bounded: the
+pending batch days, and per batch that day's file names and the months its rows fall in.
 """
 
 from __future__ import annotations
@@ -89,8 +89,10 @@ def ingest_by_arrival(
         run_id = str(uuidlib.uuid4())
         start = _now()
         batch = pending.where(F.col("batch_day") == F.lit(day))
-        files = batch.select("source_file").distinct()
-        batch_rows = data.join(files, "source_file", "left_semi").drop("source_file")
+        # One day's deliveries are few, so their file names become an IN list that the
+        # Parquet scan uses to skip row groups holding other files.
+        files = [r[0] for r in batch.select("source_file").distinct().collect()]
+        batch_rows = data.where(F.col("source_file").isin(files)).drop("source_file")
         cleansed = cleanse(batch_rows, DATA_COLUMNS, ntz=ntz)
         shape = batch_rows.select(
             report_month(parse_order_time(F.col("order_date"), ntz=True)).alias(REPORT_MONTH_COLUMN)

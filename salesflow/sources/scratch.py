@@ -12,9 +12,24 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder, set from ``spark.checkpoint.dir`` when needed.
+
+    A cluster must name a shared folder. Only a ``local`` session without one gets a fresh
+    temporary folder, since its executors share the driver's disk.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            import tempfile
+
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="salesflow-checkpoints-"))
+        else:
+            raise RuntimeError("spark.checkpoint.dir must name a folder all executors share")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
