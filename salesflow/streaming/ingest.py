@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid as uuidlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -63,6 +63,23 @@ def _with_month(df: DataFrame, ntz: bool) -> DataFrame:
     )
 
 
+def _start_with_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; its stateful operators get ``state_partitions`` partitions.
+
+    A query copies the session configuration when it starts and its checkpoint then fixes
+    the state partition count, so the setting is changed only around ``start()``.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -70,8 +87,10 @@ def _now() -> dt.datetime:
 def _batch_writer(output_path: str, tables: audit.AuditTables | None, run_id: str, spark: SparkSession):
     def write(batch: DataFrame, batch_id: int) -> None:
         start = _now()
-        tagged = batch.withColumn(MICRO_BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        observed = tagged.groupBy().count().first()[0] if tables is not None else None
+        observed = Observation()
+        tagged = batch.withColumn(MICRO_BATCH_COLUMN, F.lit(batch_id).cast("long")).observe(
+            observed, F.count(F.lit(1)).alias("rows")
+        )
         (
             tagged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -79,9 +98,13 @@ def _batch_writer(output_path: str, tables: audit.AuditTables | None, run_id: st
             .parquet(output_path)
         )
         if tables is not None:
+            try:
+                written = int(observed.get["rows"])
+            except Exception:
+                written = 0
             audit.append_process_rows(spark, tables, [(
                 run_id, audit.process_time_text(start), audit.process_time_text(_now()),
-                PROCESS_NAME, f"{STEP_WRITE} batch {batch_id}", DEST_PARQUET, int(observed),
+                PROCESS_NAME, f"{STEP_WRITE} batch {batch_id}", DEST_PARQUET, written,
                 len(batch.columns),
             )])
 
@@ -98,6 +121,7 @@ def start_folder_ingest(
     run_id: str | None = None,
     max_files_per_trigger: int = 1,
     ntz: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the continuous ingest; with ``availableNow`` it drains what has arrived."""
     run_id = run_id or str(uuidlib.uuid4())
@@ -105,13 +129,13 @@ def start_folder_ingest(
         audit.ensure_audit_tables(spark, tables)
     stream = order_stream(spark, source_folder, source_schema, max_files_per_trigger)
     unique = _unique_rows(stream)
-    return (
+    writer = (
         _with_month(unique, ntz)
         .writeStream.foreachBatch(_batch_writer(output_path, tables, run_id, spark))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
-        .start()
     )
+    return _start_with_partitions(writer, spark, state_partitions)
 
 
 def read_stream_output(spark: SparkSession, output_path: str, ntz: bool = False) -> DataFrame:
@@ -133,6 +157,7 @@ def start_month_counts(
     output_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running distinct-line counts per month; the complete result replaces ``output_path``
     after every micro-batch, and the checkpoint carries the state across restarts."""
@@ -145,13 +170,13 @@ def start_month_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output_path)
 
-    return (
+    writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
-        .start()
     )
+    return _start_with_partitions(writer, spark, state_partitions)
 
 
 def start_watermarked_dedup(
@@ -162,6 +187,7 @@ def start_watermarked_dedup(
     checkpoint_path: str,
     delay: str = "7 days",
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Deduplicate with state bounded by a watermark on the order time.
 
@@ -179,9 +205,9 @@ def start_watermarked_dedup(
         .dropDuplicatesWithinWatermark(["__row_key"])
         .drop("__row_key")
     )
-    return (
+    writer = (
         unique.writeStream.foreachBatch(_batch_writer(output_path, None, "", spark))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
-        .start()
     )
+    return _start_with_partitions(writer, spark, state_partitions)
