@@ -6,11 +6,15 @@ files gives, so these queries run the same operators a folder scan uses.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.constants import SALES_CONTRACT
 from salesflow.operators import csv_lines
+from salesflow.sources import scratch
+from salesflow.sources.quarantine import quarantine
 from salesflow.sources.tables import read_table
 
 
@@ -69,8 +73,15 @@ FROM h, c WHERE NOT list_contains(h.header, c.column_name)
 
 
 def csv_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data lines whose field count differs from their file's header."""
-    return csv_lines.malformed_lines(_lines(spark, tables_dir)).select(
+    """Data lines whose field count differs from their file's header.
+
+    The lines are kept whole in a quarantine table under a new run id before any reader
+    pads or truncates them; the report lists their positions and counts.
+    """
+    run_id = str(uuid.uuid4())
+    path = scratch.new_folder(spark, "malformed-lines")
+    stored = quarantine(csv_lines.malformed_lines(_lines(spark, tables_dir)), path, run_id)
+    return stored.select(
         "source_file", "line_no", "field_count", "header_field_count"
     )
 

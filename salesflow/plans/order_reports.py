@@ -7,12 +7,16 @@ DuckDB SQL over views named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.constants import DATA_COLUMNS, ORDER_TIME_COLUMN, REPORT_MONTH_COLUMN
 from salesflow.operators import quality, sales, transforms
 from salesflow.plans.reference_sql import DATA, order_time_sql, report_month_sql
+from salesflow.sources import scratch
+from salesflow.sources.quarantine import quarantine
 from salesflow.sources.tables import read_table
 
 RAW_COLUMNS = ("source_file", "line_no", *DATA_COLUMNS)
@@ -280,8 +284,15 @@ SELECT source_file, line_no, order_date, ({order_time_sql()})::DATE AS order_dat
 
 
 def bad_date_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows whose order date is present but unparseable, all columns unchanged."""
-    return quality.bad_date_rows(_orders(spark, tables_dir)).select(*RAW_COLUMNS)
+    """Raw rows whose order date is present but unparseable, all columns unchanged.
+
+    The rows are written to a quarantine table under a new run id (a fresh folder under
+    the checkpoint directory) and returned as stored there.
+    """
+    run_id = str(uuid.uuid4())
+    path = scratch.new_folder(spark, "bad-dates")
+    rows = quality.bad_date_rows(_orders(spark, tables_dir)).select(*RAW_COLUMNS)
+    return quarantine(rows, path, run_id).select(*RAW_COLUMNS)
 
 
 BAD_DATE_QUARANTINE_SQL = f"""

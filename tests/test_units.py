@@ -139,3 +139,13 @@ def test_one_hot_group_is_spread_over_partitions(spark):
     df = spark.range(4000).select(F.lit("hot").alias("g"), F.col("id").alias("v"))
     out = with_group_position(df, ["g"], [F.col("v")], "seq", 8)
     assert out.where(F.col("seq") != F.col("v") + 1).count() == 0
+
+
+def test_quarantine_of_nothing_reads_back_empty(spark, scratch):
+    from salesflow.sources.quarantine import quarantine
+
+    df = spark.createDataFrame([], "a string, n int")
+    assert quarantine(df, f"{scratch}/q", "run-1").count() == 0
+    rows = spark.createDataFrame([("x", 1), ("x", 1)], "a string, n int")
+    assert quarantine(rows, f"{scratch}/q", "run-2").count() == 2
+    assert quarantine(rows, f"{scratch}/q", "run-2").count() == 2
