@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from salesflow.constants import CSV_HEADER_NAMES, DATA_COLUMNS, MSG_NULL_COLUMNS
 from salesflow.functions.dates import parse_order_time
 from salesflow.functions.fingerprints import concat_sha256, json_sha256, normal_form
+from salesflow.functions.values import is_plain_price, is_plain_quantity
 
 _N = "__rows"
 
@@ -311,3 +312,60 @@ def per_file_quality_report(
         (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("duplicate_rows"),
         F.col("bad_dates").cast("bigint"),
     )
+
+
+# --- value-level reports --------------------------------------------------------------
+
+
+def product_name_variants(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
+    """Product spellings that share a normal form (NFC, trimmed, lower case) with another.
+
+    Lines are distinct six-value rows. Lines per spelling come from a partially aggregated
+    grouping (a best seller holding a tenth of all rows collapses map-side); the normal form
+    is then computed once per spelling, not per row.
+    """
+    spellings = (
+        df.select(*[_q(c) for c in columns])
+        .dropDuplicates()
+        .where(F.col("product").isNotNull())
+        .groupBy("product")
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .withColumn("product_key", normal_form(F.col("product")))
+    )
+    groups = (
+        spellings.groupBy(F.col("product_key").alias("__key"))
+        .agg(F.count(F.lit(1)).alias("spellings"))
+        .where(F.col("spellings") > 1)
+    )
+    return spellings.join(groups, spellings["product_key"] == groups["__key"]).select(
+        "product_key", "product", F.col("lines").cast("bigint"), F.col("spellings").cast("bigint")
+    )
+
+
+def value_shape(c: Column) -> Column:
+    """The pattern of a text value: digits become 9, letters a, other characters stay."""
+    return F.regexp_replace(F.regexp_replace(c, "[0-9]", "9"), "[A-Za-z]", "a")
+
+
+def invalid_number_values(df: DataFrame) -> DataFrame:
+    """Quantities and prices that are not plain numbers, grouped by the shape of the text.
+
+    ``rows`` counts raw rows (repeats included); ``example`` is the smallest such value.
+    NULLs are not values and are left to the NULL profile.
+    """
+    checks = [
+        ("quantity_ordered", is_plain_quantity(F.col("quantity_ordered"))),
+        ("price_each", is_plain_price(F.col("price_each"))),
+    ]
+    entries = F.array(
+        *[
+            F.when(F.col(name).isNotNull() & ~ok, F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")))
+            for name, ok in checks
+        ]
+    )
+    bad = df.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")).select("e.*")
+    return bad.groupBy("column_name", value_shape(F.col("value")).alias("value_shape")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.countDistinct("value").cast("bigint").alias("distinct_values"),
+        F.min("value").alias("example"),
+    )

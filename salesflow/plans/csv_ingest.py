@@ -99,3 +99,31 @@ def publish_csv_folder(
         )
     except PublishFailed as failed:
         return failed.result
+
+
+def log_missing_columns(
+    spark: SparkSession,
+    lines: DataFrame,
+    contract: Sequence[str],
+    tables: audit.AuditTables,
+    run_id: str,
+) -> None:
+    """One error row ``Missing columns: a|b`` per file whose header lacks contract names.
+
+    A missing column is fatal for that file's run, so each file gets its own run id,
+    derived from ``run_id`` and the file name. All rows go in with one commit.
+    """
+    from salesflow.constants import STEP_MISSING_COLUMNS
+    from salesflow.operators.csv_lines import missing_columns_messages
+
+    audit.ensure_audit_tables(spark, tables)
+    stamp = audit.error_time_text(_now())
+    messages = missing_columns_messages(lines, list(contract))
+    audit.append_error_records(spark, tables, messages.select(
+        F.lit(stamp).alias("timestamp"),
+        F.sha2(F.concat(F.lit(run_id + "/"), F.col("source_file")), 256).substr(1, 32).alias("uuid"),
+        F.lit(PROCESS_NAME).alias("process_name"),
+        F.lit(STEP_MISSING_COLUMNS).alias("sub_process_name"),
+        F.lit(DEST_DATAFRAME).alias("table_destination"),
+        "error_message",
+    ))

@@ -58,10 +58,18 @@ FROM h, c
 
 
 def missing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per landed file, the contract columns its header lacks."""
-    return csv_lines.missing_columns_per_file(
-        _lines(spark, tables_dir), contract_names(spark, tables_dir)
-    )
+    """Per landed file, the contract columns its header lacks.
+
+    Each failing file's run is also audited: one ``Missing columns: a|b`` error row per
+    file goes to a fresh error log.
+    """
+    from salesflow.plans.csv_ingest import log_missing_columns
+    from salesflow.plans.publish_jobs import fresh_audit_tables
+
+    lines = _lines(spark, tables_dir)
+    contract = contract_names(spark, tables_dir)
+    log_missing_columns(spark, lines, contract, fresh_audit_tables(spark), str(uuid.uuid4()))
+    return csv_lines.missing_columns_per_file(lines, contract)
 
 
 MISSING_COLUMNS_SQL = """

@@ -376,3 +376,27 @@ def source_file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = raw.groupBy(*DATA_COLUMNS).agg(F.min("source_file").alias("source_file"))
     out = transforms.with_report_month(transforms.with_order_time(lines))
     return out.select(*DATA_COLUMNS, ORDER_TIME_COLUMN, REPORT_MONTH_COLUMN, "source_file")
+
+
+def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product spellings differing only in case, surrounding spaces or Unicode form."""
+    return quality.product_name_variants(_orders(spark, tables_dir))
+
+
+def invalid_number_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantities and prices that are not plain numbers, by the shape of the text."""
+    return quality.invalid_number_values(_orders(spark, tables_dir))
+
+
+INVALID_NUMBER_VALUES_SQL = """
+WITH v AS (
+  SELECT 'quantity_ordered' AS column_name, quantity_ordered AS value FROM order_rows
+  WHERE quantity_ordered IS NOT NULL AND NOT coalesce(regexp_full_match(quantity_ordered, '[0-9]+')
+        AND TRY_CAST(quantity_ordered AS DECIMAL(38,0)) >= 1, false)
+  UNION ALL
+  SELECT 'price_each', price_each FROM order_rows
+  WHERE price_each IS NOT NULL AND NOT regexp_full_match(price_each, '[0-9]+(\\.[0-9]{1,2})?'))
+SELECT column_name, regexp_replace(regexp_replace(value, '[0-9]', '9', 'g'), '[A-Za-z]', 'a', 'g') AS value_shape,
+       count(*)::BIGINT AS rows, count(DISTINCT value)::BIGINT AS distinct_values, min(value) AS example
+FROM v GROUP BY 1, 2
+"""

@@ -96,3 +96,16 @@ def test_dedup_laws_on_odd_rows(spark, data_root):
     assert raw.count() - once.count() == profile["surplus_rows"]
     counts = Counter(tuple(r) for r in raw.select(*DATA_COLUMNS).collect())
     assert profile["duplicate_groups"] == sum(1 for n in counts.values() if n > 1)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_product_name_variants(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    raw = {tuple(r) for r in spark.read.parquet(f"{tables}/order_rows.parquet").select(*DATA_COLUMNS).collect()}
+    lines = Counter(r[1] for r in raw if r[1] is not None)
+    groups = defaultdict(list)
+    for product in lines:
+        groups[_norm(product)].append(product)
+    want = {(k, p, lines[p], len(v)) for k, v in groups.items() if len(v) > 1 for p in v}
+    got = {tuple(r) for r in order_reports.product_name_variants(spark, tables).collect()}
+    assert got == want

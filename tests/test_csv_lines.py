@@ -123,3 +123,21 @@ def test_line_numbers_survive_split_files(spark, scratch):
 def test_rejected_csv_files(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
     assert_same(q.rejected_csv_files(spark, tables), tables, q.REJECTED_CSV_FILES_SQL)
+
+
+def test_missing_columns_are_logged_per_file(spark, data_root, scratch):
+    from salesflow.plans.csv_ingest import log_missing_columns
+    from salesflow.sources.audit_tables import AuditTables
+
+    tables_dir = f"{data_root}/sf0.01"
+    lines = spark.read.parquet(f"{tables_dir}/order_csv_lines.parquet")
+    tables = AuditTables("miss.process_log", "miss.error_log", f"{scratch}/audit")
+    contract = q.contract_names(spark, tables_dir)
+    log_missing_columns(spark, lines, contract, tables, "run")
+    logged = {r["error_message"] for r in spark.table(tables.error_table).collect()}
+    missing = q.missing_columns(spark, tables_dir).collect()
+    by_file = {}
+    for r in sorted(missing, key=lambda r: r["position"]):
+        by_file.setdefault(r["source_file"], []).append(r["column_name"])
+    assert logged == {"Missing columns: " + "|".join(v) for v in by_file.values()}
+    assert spark.table(tables.error_table).count() == len(by_file)

@@ -28,6 +28,7 @@ CASES = [
     ("late_order_rows", q.late_order_rows, q.LATE_ORDER_ROWS_SQL),
     ("monthly_revenue", q.monthly_revenue, q.MONTHLY_REVENUE_SQL),
     ("top_products_by_month", q.top_products_by_month, q.TOP_PRODUCTS_BY_MONTH_SQL),
+    ("invalid_number_values", q.invalid_number_values, q.INVALID_NUMBER_VALUES_SQL),
 ]
 
 
