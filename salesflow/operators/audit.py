@@ -52,11 +52,14 @@ def busiest_run(log: DataFrame) -> str | None:
     return None if top is None else top["uuid"]
 
 
-def run_history_steps(process_log: DataFrame, run_id: str | None) -> DataFrame:
+def run_history_steps(
+    process_log: DataFrame, run_id: str | None, limit: int | None = None
+) -> DataFrame:
     """One run's process-log rows, repeats kept, with ``seq`` in time order.
 
     Order: start time, end time, step name; the other columns break remaining ties so that
-    identical rows take consecutive positions.
+    identical rows take consecutive positions. ``limit`` keeps the first rows only, as a
+    console display would; by default every row is returned.
     """
     rows = process_log.where(F.col("uuid") == F.lit(run_id))
     order = [
@@ -66,11 +69,16 @@ def run_history_steps(process_log: DataFrame, run_id: str | None) -> DataFrame:
         *[F.col(c) for c in PROCESS_COLUMNS],
     ]
     out = with_global_position(rows, order, "seq")
+    if limit is not None:
+        out = out.where(F.col("seq") <= limit)
     return out.select(F.col("seq").cast("int"), *PROCESS_COLUMNS)
 
 
-def run_history_errors(error_log: DataFrame, run_id: str | None) -> DataFrame:
-    """One run's error-log rows, repeats kept, with ``seq`` in time order."""
+def run_history_errors(
+    error_log: DataFrame, run_id: str | None, limit: int | None = None
+) -> DataFrame:
+    """One run's error-log rows, repeats kept, with ``seq`` in time order; ``limit`` as in
+    ``run_history_steps``."""
     rows = error_log.where(F.col("uuid") == F.lit(run_id))
     order = [
         error_log_time("timestamp"),
@@ -79,6 +87,8 @@ def run_history_errors(error_log: DataFrame, run_id: str | None) -> DataFrame:
         *[F.col(c) for c in ERROR_COLUMNS],
     ]
     out = with_global_position(rows, order, "seq")
+    if limit is not None:
+        out = out.where(F.col("seq") <= limit)
     return out.select(F.col("seq").cast("int"), *ERROR_COLUMNS)
 
 

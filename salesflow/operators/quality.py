@@ -96,15 +96,23 @@ def null_columns_report(
     ).where(F.col("null_columns") > 0)
 
 
-def drop_null_rows(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
-    """Every row except those whose ``columns`` are all NULL; other columns do not count.
+def drop_null_rows(
+    df: DataFrame, columns: Sequence[str] = DATA_COLUMNS, how: str = "all"
+) -> DataFrame:
+    """Remove rows whose ``columns`` are all NULL (``how="all"``) or hold any NULL
+    (``how="any"``); other columns do not count, empty strings are values.
 
-    Written as a disjunction of ``IS NOT NULL`` tests so the Parquet scan receives it.
+    Written as plain ``IS NOT NULL`` tests so the Parquet scan receives them.
     """
+    if how not in ("all", "any"):
+        raise ValueError("how must be 'all' or 'any'")
     keep = None
     for c in columns:
         term = _q(c).isNotNull()
-        keep = term if keep is None else keep | term
+        if keep is None:
+            keep = term
+        else:
+            keep = keep | term if how == "all" else keep & term
     return df.where(keep)
 
 

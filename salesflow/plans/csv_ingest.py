@@ -11,7 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.constants import DATA_COLUMNS, DEST_DATAFRAME, PROCESS_NAME, STEP_LOAD
+from salesflow.constants import (
+    DATA_COLUMNS,
+    DEST_DATAFRAME,
+    PROCESS_NAME,
+    STEP_LOAD,
+    STEP_MISSING_COLUMNS,
+)
+from salesflow.operators.csv_lines import missing_columns_messages
 from salesflow.plans.publish import PublishFailed, PublishResult, publish_orders
 from salesflow.sources import audit_tables as audit
 from salesflow.sources.csv_folder import read_csv_lines, scan_lines
@@ -68,6 +75,11 @@ def ingest_csv_folder(
     return ScanResult(run_id, rows, quarantine_path, row_count, rejected_count)
 
 
+def _inside(child: str, parent: str) -> bool:
+    child, parent = child.rstrip("/") + "/", parent.rstrip("/") + "/"
+    return child.startswith(parent)
+
+
 def publish_csv_folder(
     spark: SparkSession,
     folder: str,
@@ -80,8 +92,17 @@ def publish_csv_folder(
     """The whole job from files: read the folder under the contract (rejected files are
     logged), then check, deduplicate, parse and publish the accepted rows by month."""
     run_id = run_id or str(uuidlib.uuid4())
+    if _inside(output_path, folder) or _inside(folder, output_path):
+        raise ValueError("the output folder must not contain the input folder or lie inside it")
     audit.ensure_audit_tables(spark, tables)
     lines = read_csv_lines(spark, folder)
+    if lines.select("source_file").limit(1).count() == 0:
+        audit.append_error_rows(spark, tables, [(
+            audit.error_time_text(_now()), run_id, PROCESS_NAME, STEP_LOAD, folder,
+            f"No CSV file found in {folder}",
+        )])
+        return PublishResult(run_id=run_id, output_path=output_path, status="failed",
+                             failures=[STEP_LOAD])
     rows, rejected = scan_lines(lines, list(contract), list(DATA_COLUMNS))
     stamp = audit.error_time_text(_now())
     audit.append_error_records(spark, tables, rejected.select(
@@ -113,9 +134,6 @@ def log_missing_columns(
     A missing column is fatal for that file's run, so each file gets its own run id,
     derived from ``run_id`` and the file name. All rows go in with one commit.
     """
-    from salesflow.constants import STEP_MISSING_COLUMNS
-    from salesflow.operators.csv_lines import missing_columns_messages
-
     audit.ensure_audit_tables(spark, tables)
     stamp = audit.error_time_text(_now())
     messages = missing_columns_messages(lines, list(contract))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from salesflow.constants import SALES_CONTRACT
 from salesflow.operators import csv_lines
+from salesflow.plans.csv_ingest import log_missing_columns
 from salesflow.sources import scratch
+from salesflow.sources.audit_tables import fresh_audit_tables
 from salesflow.sources.quarantine import quarantine
 from salesflow.sources.tables import read_table
 
@@ -63,9 +65,6 @@ def missing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each failing file's run is also audited: one ``Missing columns: a|b`` error row per
     file goes to a fresh error log.
     """
-    from salesflow.plans.csv_ingest import log_missing_columns
-    from salesflow.plans.publish_jobs import fresh_audit_tables
-
     lines = _lines(spark, tables_dir)
     contract = contract_names(spark, tables_dir)
     log_missing_columns(spark, lines, contract, fresh_audit_tables(spark), str(uuid.uuid4()))

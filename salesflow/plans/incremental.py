@@ -33,7 +33,9 @@ from salesflow.constants import (
 from salesflow.functions.dates import parse_order_time, report_month
 from salesflow.operators.transforms import cleanse
 from salesflow.sources import audit_tables as audit
-from salesflow.sources.published import insert_new_rows, published_schema
+from salesflow.sources import scratch
+from salesflow.sources.published import insert_new_rows, published_schema, read_published
+from salesflow.sources.tables import read_table
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -117,11 +119,6 @@ def ingest_by_arrival(
 
 def incremental_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the landing files batch by batch in arrival order; returns the final table."""
-    from salesflow.plans.publish_jobs import fresh_audit_tables
-    from salesflow.sources import scratch
-    from salesflow.sources.published import read_published
-    from salesflow.sources.tables import read_table
-
     output = scratch.new_folder(spark, "published")
     commits = scratch.new_folder(spark, "commits")
     ingest_by_arrival(
@@ -130,6 +127,6 @@ def incremental_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "file_arrivals"),
         output,
         commits,
-        fresh_audit_tables(spark),
+        audit.fresh_audit_tables(spark),
     )
     return read_published(spark, output, published_schema(ntz=False), missing_ok=True)

@@ -17,21 +17,11 @@ from salesflow.plans.csv_reports import contract_names
 from salesflow.plans.publish import PublishFailed, publish_orders, run_audit_rows
 from salesflow.plans.reference_sql import DATA, order_time_sql, report_month_sql
 from salesflow.sources import scratch
-from salesflow.sources.audit_tables import AuditTables
+from salesflow.sources.audit_tables import fresh_audit_tables
 from salesflow.sources.published import month_diff, published_schema, read_published
 from salesflow.sources.tables import read_table
 
 
-def fresh_audit_tables(spark: SparkSession) -> AuditTables:
-    """A new pair of audit tables in their own namespace and folder."""
-    namespace = scratch.new_name("salesflow_audit")
-    return AuditTables(
-        process_table=f"{namespace}.process_log",
-        error_table=f"{namespace}.error_log",
-        location=scratch.new_folder(spark, "audit"),
-    )
-
-
 def publish_fail_fast_run(
     spark: SparkSession, source: DataFrame, required: Sequence[str], ntz: bool = False
 ):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesflow.functions.dates import process_log_time, seconds_between
+from salesflow.sources import scratch
 
 PROCESS_LOG_SCHEMA = T.StructType(
     [
@@ -65,6 +66,17 @@ class AuditTables:
         return f"{self.location.rstrip('/')}/error_log"
 
 
+def fresh_audit_tables(spark: SparkSession) -> AuditTables:
+    """A new pair of audit tables in their own namespace and folder under the checkpoint
+    directory, for jobs that should not share a log with earlier runs."""
+    namespace = scratch.new_name("salesflow_audit")
+    return AuditTables(
+        process_table=f"{namespace}.process_log",
+        error_table=f"{namespace}.error_log",
+        location=scratch.new_folder(spark, "audit"),
+    )
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 

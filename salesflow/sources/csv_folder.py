@@ -127,19 +127,27 @@ def scan_lines(
     return rows, csv_lines.rejected_files(lines, contract)
 
 
-def read_csv_positional(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+def read_csv_positional(
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*.csv",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
     """Every CSV file of ``folder`` bound by position to one header, as Spark's reader does.
 
     Names come from one file's header; other files' fields are bound by position whatever
     their own header says, short rows are padded with NULL and surplus fields dropped.
-    Columns stay text (no type inference) and each row keeps its file path.
+    Columns stay text (no type inference) and each row keeps its file path. ``options``
+    are passed to the reader: ``{"enforceSchema": "false"}`` makes a header that differs
+    from the first file's fail once columns are read instead of binding silently.
     """
-    return (
+    reader = (
         spark.read.option("header", "true")
         .option("escape", '"')
         .option("inferSchema", "false")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
-        .csv(folder)
-        .withColumn("source_file", F.col("_metadata.file_path"))
     )
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.csv(folder).withColumn("source_file", F.col("_metadata.file_path"))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from salesflow.operators import quality
 from salesflow.plans import audit_reports, order_reports, publish_jobs
 from salesflow.sources.published import published_schema, read_months, write_months
 
@@ -42,7 +43,8 @@ def test_column_pruning_reaches_the_scan(spark, sf001):
 
 
 def test_filters_reach_the_scan(spark, sf001):
-    assert "PushedFilters: [IsNotNull(order_date)]" in _plan(order_reports.bad_date_quarantine(spark, sf001))
+    raw = spark.read.parquet(f"{sf001}/order_rows.parquet")
+    assert "PushedFilters: [IsNotNull(order_date)]" in _plan(quality.bad_date_rows(raw))
     plan = _plan(order_reports.repeated_header_rows(spark, sf001))
     assert "EqualTo(order_id,Order ID)" in plan
 

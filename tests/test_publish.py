@@ -85,3 +85,47 @@ def test_continue_mode_runs_every_step(spark, scratch):
         ("process", "load csv from source"), ("process", "write parquet"),
     ]
     assert result.written_rows == 1
+
+
+def test_empty_folder_fails_the_load(spark, scratch):
+    import os
+
+    from salesflow.plans.csv_ingest import publish_csv_folder
+
+    os.makedirs(f"{scratch}/landing")
+    tables = _tables(scratch, "empty")
+    result = publish_csv_folder(spark, f"{scratch}/landing", list(CSV_HEADER_NAMES), f"{scratch}/out", tables)
+    assert result.status == "failed"
+    assert spark.table(tables.process_table).count() == 0
+    errors = spark.table(tables.error_table).collect()
+    assert [(e["sub_process_name"], e["table_destination"]) for e in errors] == [
+        ("load csv from source", f"{scratch}/landing")
+    ]
+    assert not os.path.exists(f"{scratch}/out")
+
+
+def test_output_inside_input_is_rejected(spark, scratch):
+    from salesflow.plans.csv_ingest import publish_csv_folder
+
+    with pytest.raises(ValueError):
+        publish_csv_folder(spark, f"{scratch}/in", list(CSV_HEADER_NAMES), f"{scratch}/in/out", _tables(scratch, "nest"))
+
+
+def test_continue_without_order_date_leaves_output_untouched(spark, scratch):
+    import os
+
+    # Made-up order rows without a date column, with a NULL and a repeated row.
+    df = spark.createDataFrame(
+        [("1", "a", "2", "3.00", None), ("1", "a", "2", "3.00", None), ("2", "b", "1", "1.00", "x st")],
+        "order_id string, product string, quantity_ordered string, price_each string, purchase_address string",
+    )
+    os.makedirs(f"{scratch}/out/report_month=2024-01")
+    tables = _tables(scratch, "nodate")
+    publish_orders(spark, df, f"{scratch}/out", tables, run_id="nd", on_error="continue")
+    got = sorted((r["log"], r["sub_process_name"]) for r in run_audit_rows(spark, tables, "nd").collect())
+    assert got == [
+        ("error", "cast order date"), ("error", "check duplicates"), ("error", "check missing_columns"),
+        ("error", "check null_columns"), ("error", "convert to date only"), ("error", "write parquet"),
+        ("process", "load csv from source"),
+    ]
+    assert os.listdir(f"{scratch}/out") == ["report_month=2024-01"]

@@ -149,3 +149,10 @@ def test_quarantine_of_nothing_reads_back_empty(spark, scratch):
     rows = spark.createDataFrame([("x", 1), ("x", 1)], "a string, n int")
     assert quarantine(rows, f"{scratch}/q", "run-2").count() == 2
     assert quarantine(rows, f"{scratch}/q", "run-2").count() == 2
+
+
+def test_drop_null_rows_all_and_any(spark):
+    rows = [(None, None), ("", None), (None, "x"), ("a", "b")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    assert sorted(map(tuple, quality.drop_null_rows(df, ["a", "b"]).collect()), key=str) == sorted(rows[1:], key=str)
+    assert [tuple(r) for r in quality.drop_null_rows(df, ["a", "b"], how="any").collect()] == [("a", "b")]
