@@ -6,7 +6,7 @@ import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,3 +44,30 @@ def _normalize_value(value):
 def normal_form(values: pd.Series) -> pd.Series:
     """Unicode NFC, surrounding white space removed, then full lower case; NULL stays NULL."""
     return values.map(_normalize_value, na_action="ignore")
+
+
+# ASCII white space as Python's str.strip() sees it: tab, newline, vertical tab, form
+# feed, carriage return, the four separators 0x1C-0x1F, and space.
+_ASCII_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F ]"
+_ASCII_ONLY = r"^[\x00-\x7F]*$"
+
+
+def ascii_normal_form(c: Column) -> Column:
+    """``normal_form`` for ASCII text, JVM-side: NFC changes nothing there."""
+    return F.lower(F.regexp_replace(c, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", ""))
+
+
+def normal_form_fast(c: Column) -> Column:
+    """``normal_form`` that sends only non-ASCII values to Python.
+
+    ASCII values reach the UDF as NULL (nearly free in an Arrow batch) and are normalized
+    with built-in expressions instead; NULL stays NULL.
+    """
+    return F.coalesce(normal_form(F.when(~c.rlike(_ASCII_ONLY), c)), ascii_normal_form(c))
+
+
+def with_normal_forms(df: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Add the normal form of each of ``columns`` as ``names``, one projection."""
+    return df.select(
+        "*", *[normal_form_fast(F.col(f"`{c}`")).alias(n) for c, n in zip(columns, names)]
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from salesflow.constants import CSV_HEADER_NAMES, DATA_COLUMNS, MSG_NULL_COLUMNS
 from salesflow.functions.dates import parse_order_time
-from salesflow.functions.fingerprints import concat_sha256, json_sha256, normal_form
+from salesflow.functions.fingerprints import concat_sha256, json_sha256, with_normal_forms
 from salesflow.functions.values import is_plain_price, is_plain_quantity
 
 _N = "__rows"
@@ -174,15 +174,14 @@ def fingerprint_collisions(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS)
 def near_duplicate_rows(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
     """Distinct rows that share their normal form (NFC, trimmed, lower case) with another.
 
-    The normal form is computed once per distinct row. Group sizes come from a partially
+    The normal form is computed once per distinct row, in Python only for rows holding
+    non-ASCII text. Group sizes come from a partially
     aggregated ``groupBy`` joined back on the normal form, so a large group is not funnelled
     into one window task.
     """
     keys = [f"__nf_{i}" for i in range(len(columns))]
     distinct = df.select(*[_q(c) for c in columns]).dropDuplicates()
-    normal = distinct.select(
-        *[_q(c) for c in columns], *[normal_form(_q(c)).alias(k) for c, k in zip(columns, keys)]
-    )
+    normal = with_normal_forms(distinct, columns, keys)
     size_keys = [f"__size_{i}" for i in range(len(columns))]
     sizes = (
         normal.groupBy(*[F.col(k).alias(s) for k, s in zip(keys, size_keys)])
@@ -338,8 +337,8 @@ def product_name_variants(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS)
         .where(F.col("product").isNotNull())
         .groupBy("product")
         .agg(F.count(F.lit(1)).alias("lines"))
-        .withColumn("product_key", normal_form(F.col("product")))
     )
+    spellings = with_normal_forms(spellings, ["product"], ["product_key"])
     groups = (
         spellings.groupBy(F.col("product_key").alias("__key"))
         .agg(F.count(F.lit(1)).alias("spellings"))

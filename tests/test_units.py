@@ -156,3 +156,17 @@ def test_drop_null_rows_all_and_any(spark):
     df = spark.createDataFrame(rows, "a string, b string")
     assert sorted(map(tuple, quality.drop_null_rows(df, ["a", "b"]).collect()), key=str) == sorted(rows[1:], key=str)
     assert [tuple(r) for r in quality.drop_null_rows(df, ["a", "b"], how="any").collect()] == [("a", "b")]
+
+
+def test_ascii_normal_form_matches_python(spark):
+    from salesflow.functions.fingerprints import with_normal_forms
+
+    # Made-up values covering ASCII white space, case and non-ASCII text.
+    values = [" Abc ", "\tX\x1f", "a b", "", "\x0bQ\x0c", "Ünï ", "é", None, "  y ", "ABC\r\n"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = {r["v"]: r["k"] for r in with_normal_forms(df, ["v"], ["k"]).collect()}
+    import unicodedata
+
+    for v in values:
+        want = None if v is None else unicodedata.normalize("NFC", v).strip().lower()
+        assert got[v] == want, repr(v)
