@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.operators import audit
-from salesflow.plans.reference_sql import audit_time_sql
+from salesflow.plans.duckdb_sql import audit_time_sql
 from salesflow.sources.tables import read_table
 
 _PT = audit_time_sql("ts_start", " ")

@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB reference SQL that the tests compare queries with.
+"""Building blocks of the DuckDB SQL that states what the queries return; the tests compare.
 
 DuckDB's ``%y`` maps 69-99 to the 1900s and its ``strptime`` accepts unpadded fields, so
 the strict order-time rule is spelled out: the exact shape first, then a four-digit year.

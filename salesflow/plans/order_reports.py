@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesflow.constants import DATA_COLUMNS, ORDER_TIME_COLUMN, REPORT_MONTH_COLUMN
 from salesflow.operators import quality, sales, transforms
-from salesflow.plans.reference_sql import DATA, order_time_sql, report_month_sql
+from salesflow.plans.duckdb_sql import DATA, order_time_sql, report_month_sql
 from salesflow.sources import scratch
 from salesflow.sources.quarantine import quarantine
 from salesflow.sources.tables import read_table

@@ -15,7 +15,7 @@ from salesflow.constants import DATA_COLUMNS, ORDER_TIME_COLUMN, REPORT_MONTH_CO
 from salesflow.operators.transforms import cleanse
 from salesflow.plans.csv_reports import contract_names
 from salesflow.plans.publish import PublishFailed, publish_orders, run_audit_rows
-from salesflow.plans.reference_sql import DATA, order_time_sql, report_month_sql
+from salesflow.plans.duckdb_sql import DATA, order_time_sql, report_month_sql
 from salesflow.sources import scratch
 from salesflow.sources.audit_tables import fresh_audit_tables
 from salesflow.sources.published import month_diff, published_schema, read_published

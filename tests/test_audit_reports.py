@@ -20,6 +20,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, name, query, sql):
+def test_matches_duckdb_sql(spark, data_root, folder, name, query, sql):
     tables = f"{data_root}/{folder}"
     assert_same(query(spark, tables), tables, sql)

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain Python over the same rows."""
+"""Queries without DuckDB SQL, checked against plain Python over the same rows."""
 
 import unicodedata
 from collections import Counter, defaultdict
