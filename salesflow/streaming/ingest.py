@@ -119,7 +119,7 @@ def start_folder_ingest(
     checkpoint_path: str,
     tables: audit.AuditTables | None = None,
     run_id: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     ntz: bool = False,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
@@ -156,7 +156,7 @@ def start_month_counts(
     source_schema: T.StructType,
     output_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running distinct-line counts per month; the complete result replaces ``output_path``
@@ -186,7 +186,7 @@ def start_watermarked_dedup(
     output_path: str,
     checkpoint_path: str,
     delay: str = "7 days",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Deduplicate with state bounded by a watermark on the order time.
