@@ -134,9 +134,11 @@ def with_fingerprint(
 
 
 def duplicate_groups(
-    df: DataFrame, columns: Sequence[str] = DATA_COLUMNS, mode: str = "concat"
+    df: DataFrame, columns: Sequence[str] = DATA_COLUMNS, mode: str = "exact"
 ) -> DataFrame:
-    """Groups of rows sharing a fingerprint (``concat``/``json``) or all values (``exact``).
+    """Groups of rows sharing all values (``exact``, the default) or a fingerprint
+    (``concat``, the joined-text digest the duplicate warning reports; ``json``, the
+    collision-safe digest).
 
     ``exact`` returns the values and ``row_count``; the digest modes return ``row_sha256``
     and ``row_count``. Only groups of two or more rows are kept.
@@ -150,7 +152,7 @@ def duplicate_groups(
 
 
 def duplicate_count(
-    df: DataFrame, columns: Sequence[str] = DATA_COLUMNS, mode: str = "concat"
+    df: DataFrame, columns: Sequence[str] = DATA_COLUMNS, mode: str = "exact"
 ) -> DataFrame:
     """One row: ``duplicate_groups`` (three copies count once) and ``surplus_rows``."""
     groups = duplicate_groups(df, columns, mode)

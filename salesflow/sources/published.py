@@ -1,8 +1,8 @@
 """The published table: cleansed order rows as Parquet, one folder per report month.
 
-Rows without a month land in Spark's default partition folder and read back as NULL. The
-writers rebalance on the partition column before writing, so each task writes few month
-folders and adaptive execution splits a month too large for one task into several files.
+Rows without a month land in Spark's default partition folder and read back as NULL. With
+adaptive execution on, the writers rebalance on the partition column before writing, so each
+task writes few month folders and a month too large for one task is split into several files.
 """
 
 from __future__ import annotations
@@ -64,7 +64,12 @@ def write_months(
         raise ValueError(f"partition column {partition_column!r} is missing")
     observed = Observation()
     counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-    writer = counted.hint("rebalance", partition_column).write.mode(mode)
+    # Rebalancing on the month needs adaptive execution to split a large month over several
+    # tasks; without it the hint would put each month in a single task, so it is skipped.
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    if adaptive:
+        counted = counted.hint("rebalance", partition_column)
+    writer = counted.write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:
