@@ -29,6 +29,7 @@ _IDX = "__pos_index"
 _COUNT = "__pos_count"
 _OFFSET = "__pos_offset"
 _START = "__pos_group_start"
+_TIE = "__pos_tie"
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -50,9 +51,13 @@ def with_global_position(
     """
     n = _partitions(df, num_partitions)
     checkpoint_root(df.sparkSession)
+    # A unique id as the last sort key lets the range partitioner split even identical rows
+    # (a third of a log may be copies of one row); their relative order does not matter.
+    keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
+    full_order = [*order, F.col(_TIE)]
     ranked = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        keyed.repartitionByRange(n, *full_order)
+        .sortWithinPartitions(*full_order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(
             _IDX,
@@ -69,7 +74,7 @@ def with_global_position(
     return (
         ranked.join(F.broadcast(offsets), _PID)
         .withColumn(name, F.col(_OFFSET) + F.col(_IDX) + F.lit(1))
-        .drop(_PID, _IDX, _OFFSET)
+        .drop(_PID, _IDX, _OFFSET, _TIE)
     )
 
 

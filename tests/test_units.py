@@ -170,3 +170,11 @@ def test_ascii_normal_form_matches_python(spark):
     for v in values:
         want = None if v is None else unicodedata.normalize("NFC", v).strip().lower()
         assert got[v] == want, repr(v)
+
+
+def test_copies_of_one_row_are_spread_over_partitions(spark):
+    df = spark.range(3000).select(F.lit("same").alias("g"), F.lit(1).alias("v"))
+    out = with_global_position(df, [F.col("g"), F.col("v")], "seq", 6)
+    assert sorted(r["seq"] for r in out.collect()) == list(range(1, 3001))
+    sizes = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(sizes) > 1
