@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 # A plain quantity: ASCII digits only. A plain price: digits, optionally '.' and one or two
 # digits. No signs, spaces, currency symbols or thousands separators.

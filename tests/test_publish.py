@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from salesflow.constants import CSV_HEADER_NAMES, DATA_COLUMNS
 from salesflow.plans import publish_jobs as q
