@@ -201,21 +201,26 @@ def publish_orders(
         start = clock()
         try:
             df = source() if callable(source) else source
-            # The grouping by all values feeds both the profile and the written rows, so it
-            # is kept (spilling to disk as needed) and the input is scanned only once.
-            grouped = group_rows(df).persist(StorageLevel.MEMORY_AND_DISK)
-            prof = profile_grouped(grouped)
+            columns = list(df.columns)
+            missing = [name for name in required if column_of(name) not in columns]
+            if missing and on_error == "fail":
+                # The run stops at the column check, so the load row needs only a count.
+                rows_in = df.count()
+            else:
+                # The grouping by all values feeds both the profile and the written rows,
+                # so it is kept (spilling to disk as needed) and the input is scanned once.
+                grouped = group_rows(df).persist(StorageLevel.MEMORY_AND_DISK)
+                prof = profile_grouped(grouped)
+                rows_in = prof.rows
         except Exception as exc:  # the read failed: nothing to continue with
             log.error(STEP_LOAD, source_label or DEST_DATAFRAME, str(exc))
             result.failures.append(STEP_LOAD)
             result.status = "failed"
             raise PublishFailed(f"{STEP_LOAD}: {exc}", result) from exc
-        columns = list(df.columns)
         width = len(columns)
-        log.step(STEP_LOAD, start, clock(), DEST_DATAFRAME, prof.rows, width)
+        log.step(STEP_LOAD, start, clock(), DEST_DATAFRAME, rows_in, width)
 
         start = clock()
-        missing = [name for name in required if column_of(name) not in columns]
         if missing:
             fail(STEP_MISSING_COLUMNS, DEST_DATAFRAME, MSG_MISSING_COLUMNS + "|".join(missing))
         else:
