@@ -51,9 +51,21 @@ def order_stream(
     )
 
 
-def _unique_rows(stream: DataFrame) -> DataFrame:
-    """Rows whose six data values were not emitted before, state keyed by their digest."""
+def _unique_rows(stream: DataFrame, salts: int = 32) -> DataFrame:
+    """Rows whose six data values were not emitted before, state keyed by their digest.
+
+    Copies of one row are first deduplicated per (digest, salt), the salt taken from each
+    line's file and line number, so a row repeated across a third of the stream is spread
+    over up to ``salts`` state partitions; at most ``salts`` copies per row then reach the
+    second, digest-only deduplication.
+    """
     keyed = stream.select(*DATA_COLUMNS).withColumn("__row_key", json_sha256(DATA_COLUMNS))
+    if salts and salts > 1 and {"source_file", "line_no"} <= set(stream.columns):
+        salt = F.pmod(F.xxhash64(F.col("source_file"), F.col("line_no")), F.lit(salts))
+        keyed = stream.select(*DATA_COLUMNS, salt.alias("__salt")).withColumn(
+            "__row_key", json_sha256(DATA_COLUMNS)
+        )
+        keyed = keyed.dropDuplicates(["__row_key", "__salt"]).drop("__salt")
     return keyed.dropDuplicates(["__row_key"]).drop("__row_key")
 
 
