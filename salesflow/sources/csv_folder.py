@@ -90,7 +90,7 @@ def read_csv_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     )
     prefix = _root_prefix(folder)
     start = F.locate(prefix, F.col("__path"))
-    relative = F.expr(f"substr(__path, locate('{prefix}', __path) + {len(prefix)})")
+    relative = F.substr(F.col("__path"), start + F.lit(len(prefix)))
     line = F.when(
         (F.col("line_no") == 1) & F.coalesce(F.col("__bom"), F.lit(False)),
         F.concat(F.lit(BOM), F.col("line")),
