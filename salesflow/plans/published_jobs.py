@@ -78,7 +78,7 @@ def rewrite_months(
         written = write_months(spark.table(table), new_location)
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {audit.sql_string(new_location)}")
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.catalog.refreshTable(table)
     return written

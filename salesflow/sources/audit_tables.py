@@ -81,6 +81,11 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
+def sql_string(value: str) -> str:
+    """``value`` as a Spark SQL string literal, quotes and backslashes escaped."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _namespace(table: str) -> str | None:
     parts = table.split(".")
     return ".".join(parts[:-1]) if len(parts) > 1 else None
@@ -100,7 +105,7 @@ def ensure_audit_tables(spark: SparkSession, tables: AuditTables) -> None:
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) "
-            f"USING {tables.provider} LOCATION '{location}'"
+            f"USING {tables.provider} LOCATION {sql_string(location)}"
         )
 
 
