@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesflow.constants import MSG_DUPLICATES, MSG_NULL_COLUMNS, STEP_LOAD, STEP_WRITE
 from salesflow.functions.dates import error_log_time, process_log_time, seconds_between
+from salesflow.functions.fingerprints import json_sha256
 from salesflow.functions.positions import with_global_position, with_group_position
 
 PROCESS_COLUMNS = (
@@ -188,13 +189,19 @@ def run_outcomes(process_log: DataFrame, error_log: DataFrame) -> DataFrame:
     warning = F.col("error_message").startswith(MSG_NULL_COLUMNS) | F.col(
         "error_message"
     ).startswith(MSG_DUPLICATES)
+    # Error rows can carry long stack traces; only their identity and the failure flag are
+    # needed, so repeats are merged on a narrow (run, row digest, flag) projection.
     errors = (
-        error_log.select(*ERROR_COLUMNS)
-        .distinct()
+        error_log.select(
+            "uuid",
+            json_sha256(ERROR_COLUMNS).alias("__row"),
+            (~F.coalesce(warning, F.lit(False))).alias("__failure"),
+        )
+        .dropDuplicates(["__row"])
         .groupBy("uuid")
         .agg(
             F.count(F.lit(1)).alias("error_rows"),
-            F.max(~F.coalesce(warning, F.lit(False))).alias("has_failure"),
+            F.max("__failure").alias("has_failure"),
         )
     )
     joined = steps.join(errors, "uuid", "full_outer")
@@ -285,7 +292,11 @@ def duplicate_log_appends(process_log: DataFrame, error_log: DataFrame) -> DataF
     """Rows, distinct rows and repeated rows of each audit table."""
 
     def measure(df: DataFrame, name: str) -> DataFrame:
-        grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        # Rows are counted by their JSON SHA-256 (NULL kept as null), so the shuffle carries
+        # 32-byte digests rather than messages of several kilobytes.
+        grouped = df.select(json_sha256(df.columns).alias("__row")).groupBy("__row").agg(
+            F.count(F.lit(1)).alias("__n")
+        )
         return grouped.agg(
             F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
             F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
@@ -325,11 +336,19 @@ def error_kind(message: str = "error_message"):
 
 
 def error_message_counts(error_log: DataFrame) -> DataFrame:
-    """Distinct error rows and distinct runs per step and kind of error."""
+    """Distinct error rows and distinct runs per step and kind of error.
+
+    Repeated rows are merged on a narrow projection (step, kind, run and a JSON SHA-256 of
+    the whole row) so long messages are never shuffled.
+    """
     return (
-        error_log.select(*ERROR_COLUMNS)
-        .distinct()
-        .withColumn("kind", error_kind())
+        error_log.select(
+            "sub_process_name",
+            error_kind().alias("kind"),
+            "uuid",
+            json_sha256(ERROR_COLUMNS).alias("__row"),
+        )
+        .dropDuplicates(["__row"])
         .groupBy("sub_process_name", "kind")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("error_rows"),
