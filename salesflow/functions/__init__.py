@@ -1,6 +1,6 @@
-"""Column expressions used across the package. All of them are built-in Spark expressions,
-so they stay inside whole-stage code generation, except ``normal_form`` which needs Unicode
-normalization and runs as an Arrow-batched pandas UDF."""
+"""Column expressions used across the package. All of them are built-in Spark expressions;
+Unicode normalization, which Spark lacks, calls ICU on the JVM, with the Arrow-batched pandas
+UDF ``normal_form`` as its fallback."""
 
 from salesflow.functions.dates import (
     audit_time,

@@ -46,28 +46,45 @@ def normal_form(values: pd.Series) -> pd.Series:
     return values.map(_normalize_value, na_action="ignore")
 
 
-# ASCII white space as Python's str.strip() sees it: tab, newline, vertical tab, form
-# feed, carriage return, the four separators 0x1C-0x1F, and space.
-_ASCII_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F ]"
-_ASCII_ONLY = r"^[\x00-\x7F]*$"
+# White space as Python's str.strip() sees it: Unicode White_Space plus the four ASCII
+# separators 0x1C-0x1F.
+_SPACE = r"[\s\x1C-\x1F]"
+_TRIM = f"(?U)^{_SPACE}+|{_SPACE}+$"
 
+# ICU4J, which Spark 4 ships for collations, has a static NFC composer that ``reflect`` can
+# call per row on the JVM.
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
-def ascii_normal_form(c: Column) -> Column:
-    """``normal_form`` for ASCII text, JVM-side: NFC changes nothing there."""
-    return F.lower(F.regexp_replace(c, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", ""))
 
+_ICU_BY_APP: dict[str, bool] = {}
 
-def normal_form_fast(c: Column) -> Column:
-    """``normal_form`` that sends only non-ASCII values to Python.
 
-    ASCII values reach the UDF as NULL (nearly free in an Arrow batch) and are normalized
-    with built-in expressions instead; NULL stays NULL.
-    """
-    return F.coalesce(normal_form(F.when(~c.rlike(_ASCII_ONLY), c)), ascii_normal_form(c))
+def _icu_available(spark) -> bool:
+    """Whether ICU's composer can be called, checked once per Spark application."""
+    app = spark.sparkContext.applicationId
+    if app not in _ICU_BY_APP:
+        try:
+            probe = F.call_function("reflect", F.lit(_ICU_NORMALIZER), F.lit("compose"), F.lit("e"), F.lit(False))
+            spark.range(1).select(probe).first()
+            _ICU_BY_APP[app] = True
+        except Exception:
+            _ICU_BY_APP[app] = False
+    return _ICU_BY_APP[app]
+
+
+def jvm_normal_form(c: Column) -> Column:
+    """``normal_form`` on the JVM: ICU NFC, white space trimmed, then lower case."""
+    icu = F.call_function("reflect", F.lit(_ICU_NORMALIZER), F.lit("compose"), c, F.lit(False))
+    # NFC leaves ASCII text unchanged, so only other values pay for the ICU call.
+    composed = F.when(c.rlike(r"^[\x00-\x7F]*$"), c).when(c.isNotNull(), icu)
+    return F.lower(F.regexp_replace(composed, _TRIM, ""))
 
 
 def with_normal_forms(df: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Add the normal form of each of ``columns`` as ``names``, one projection."""
-    return df.select(
-        "*", *[normal_form_fast(F.col(f"`{c}`")).alias(n) for c, n in zip(columns, names)]
-    )
+    """Add the normal form of each of ``columns`` as ``names``, in one projection.
+
+    The normal form is computed on the JVM when ICU is on the classpath (it ships with
+    Spark 4); otherwise it falls back to the Arrow-batched pandas UDF ``normal_form``.
+    """
+    form = jvm_normal_form if _icu_available(df.sparkSession) else normal_form
+    return df.select("*", *[form(F.col(f"`{c}`")).alias(n) for c, n in zip(columns, names)])

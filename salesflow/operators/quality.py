@@ -176,8 +176,7 @@ def fingerprint_collisions(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS)
 def near_duplicate_rows(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
     """Distinct rows that share their normal form (NFC, trimmed, lower case) with another.
 
-    The normal form is computed once per distinct row, in Python only for rows holding
-    non-ASCII text. Group sizes come from a partially
+    The normal form is computed once per distinct row, on the JVM. Group sizes come from a partially
     aggregated ``groupBy`` joined back on the normal form, so a large group is not funnelled
     into one window task.
     """
