@@ -177,3 +177,17 @@ def test_copies_of_one_row_are_spread_over_partitions(spark):
     assert sorted(r["seq"] for r in out.collect()) == list(range(1, 3001))
     sizes = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert len(sizes) > 1
+
+
+def test_udf_fallback_matches_jvm_normal_form(spark):
+    import unicodedata
+
+    from salesflow.functions.fingerprints import jvm_normal_form, normal_form
+
+    # Made-up values: decomposed accents, Unicode spaces, case, NULL.
+    values = [unicodedata.normalize("NFD", " Café "), "　ÅB ", "ﬁx", "İ", "abc", None, ""]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    rows = df.select("v", normal_form(F.col("v")).alias("u"), jvm_normal_form(F.col("v")).alias("j")).collect()
+    for r in rows:
+        want = None if r["v"] is None else unicodedata.normalize("NFC", r["v"]).strip().lower()
+        assert r["u"] == want and r["j"] == want, repr(r["v"])
