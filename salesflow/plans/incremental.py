@@ -2,7 +2,8 @@
 
 Deliveries (one row per file arrival) are grouped into one batch per calendar day of
 arrival and processed in time order. Each batch cleanses the rows of its files and inserts
-only rows not yet published, then records the batch's arrival ids in a commit table. A
+only rows not yet published, then records the batch's arrival ids in a commit table. Every
+batch is its own audited run; the audit rows are appended in one commit when the loop ends. A
 restarted job skips committed arrivals. If it stopped after writing a batch but before
 committing it, the batch runs again and inserts nothing twice, because the insert compares
 with the rows already published (only in the months the batch touches).
@@ -87,33 +88,43 @@ def ingest_by_arrival(
     run = days if max_batches is None else days[:max_batches]
     inserted_total = 0
     data = rows.select("source_file", *DATA_COLUMNS)
-    for day in run:
-        run_id = str(uuidlib.uuid4())
-        start = _now()
-        batch = pending.where(F.col("batch_day") == F.lit(day))
-        # One day's deliveries are few, so their file names become an IN list that the
-        # Parquet scan uses to skip row groups holding other files.
-        files = [r[0] for r in batch.select("source_file").distinct().collect()]
-        batch_rows = data.where(F.col("source_file").isin(files)).drop("source_file")
-        cleansed = cleanse(batch_rows, DATA_COLUMNS, ntz=ntz)
-        shape = batch_rows.select(
-            report_month(parse_order_time(F.col("order_date"), ntz=True)).alias(REPORT_MONTH_COLUMN)
-        ).groupBy(REPORT_MONTH_COLUMN).count().collect()
-        months = [r[0] for r in shape]
-        loaded_rows = sum(int(r["count"]) for r in shape)
-        loaded = _now()
-        inserted = insert_new_rows(spark, cleansed, output_path, schema, months=months)
-        batch.select(
-            F.col("arrival_id").cast("bigint"), "batch_day", F.lit(run_id).alias("run_id"),
-            F.lit(inserted).cast("bigint").alias("inserted_rows"),
-        ).write.mode("append").parquet(commit_path)
-        audit.append_process_rows(spark, tables, [
-            (run_id, audit.process_time_text(start), audit.process_time_text(loaded), PROCESS_NAME,
-             STEP_LOAD, DEST_DATAFRAME, loaded_rows, len(DATA_COLUMNS)),
-            (run_id, audit.process_time_text(loaded), audit.process_time_text(_now()), PROCESS_NAME,
-             STEP_WRITE, DEST_PARQUET, inserted, len(schema.fields)),
-        ])
-        inserted_total += inserted
+    audit_rows: list[tuple] = []
+    try:
+        for day in run:
+            run_id = str(uuidlib.uuid4())
+            start = _now()
+            batch = pending.where(F.col("batch_day") == F.lit(day))
+            # One day's deliveries are few, so their file names become an IN list that the
+            # Parquet scan uses to skip row groups holding other files.
+            files = [r[0] for r in batch.select("source_file").distinct().collect()]
+            batch_rows = data.where(F.col("source_file").isin(files)).drop("source_file")
+            cleansed = cleanse(batch_rows, DATA_COLUMNS, ntz=ntz)
+            shape = batch_rows.select(
+                report_month(parse_order_time(F.col("order_date"), ntz=True)).alias(REPORT_MONTH_COLUMN)
+            ).groupBy(REPORT_MONTH_COLUMN).count().collect()
+            months = [r[0] for r in shape]
+            loaded_rows = sum(int(r["count"]) for r in shape)
+            loaded = _now()
+            # A day whose files hold no rows (or only other drops' files) still commits its
+            # arrivals and audits the run, but has nothing to compare or write.
+            inserted = (
+                insert_new_rows(spark, cleansed, output_path, schema, months=months) if loaded_rows else 0
+            )
+            batch.select(
+                F.col("arrival_id").cast("bigint"), "batch_day", F.lit(run_id).alias("run_id"),
+                F.lit(inserted).cast("bigint").alias("inserted_rows"),
+            ).write.mode("append").parquet(commit_path)
+            audit_rows += [
+                (run_id, audit.process_time_text(start), audit.process_time_text(loaded), PROCESS_NAME,
+                 STEP_LOAD, DEST_DATAFRAME, loaded_rows, len(DATA_COLUMNS)),
+                (run_id, audit.process_time_text(loaded), audit.process_time_text(_now()), PROCESS_NAME,
+                 STEP_WRITE, DEST_PARQUET, inserted, len(schema.fields)),
+            ]
+            inserted_total += inserted
+    finally:
+        # Each batch is its own audited run; the rows are appended in one commit at the end,
+        # after the batches' data and arrival commits, even when a batch fails.
+        audit.append_process_rows(spark, tables, audit_rows)
     return IngestProgress(len(run), inserted_total, len(days) - len(run))
 
 

@@ -19,3 +19,8 @@ def test_restarted_ingest_equals_batch_publish(spark, data_root, scratch):
     assert again.batches_run == 0 and again.rows_inserted == 0
     result = read_published(spark, out, published_schema(ntz=False))
     assert_same(result, tables_dir, ORDERS_PUBLISH_FAIL_FAST_SQL)
+    runs = spark.table(audit.process_table).groupBy("uuid").count().collect()
+    assert len(runs) == first.batches_run + second.batches_run
+    assert {r["count"] for r in runs} == {2}
+    committed = spark.read.parquet(commits).select("arrival_id").distinct().count()
+    assert committed == arrivals.count()
