@@ -49,6 +49,7 @@ def rfc4180_field_count(line: str) -> int:
 
 
 def test_field_count_matches_brute_force(spark):
+    # Made-up CSV lines covering quoting edge cases.
     samples = [
         "a,b,c", ",,", "", '1,"x, y",3', '"a""b",c', '"abc,def', 'a,b 27" x,c',
         '15,"he said ""hi"", ok",16', '"a"",b', '"ab""', '"q"tail,z', '"",""', "x\r",

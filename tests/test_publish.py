@@ -55,6 +55,7 @@ def test_missing_column_stops_before_the_write(spark, scratch):
 
 
 def test_clean_input_logs_seven_steps(spark, scratch):
+    # Made-up order rows for the test.
     df = spark.createDataFrame(
         [("1", "a", "2", "3.00", "01/02/24 10:00", "x st"), ("2", "b", "1", "1.00", "bad", "y st")],
         DATA_COLUMNS,
@@ -71,6 +72,7 @@ def test_clean_input_logs_seven_steps(spark, scratch):
 
 
 def test_continue_mode_runs_every_step(spark, scratch):
+    # Made-up order rows without an address column, with a NULL and a repeated row.
     df = spark.createDataFrame(
         [("1", "a", None, "3.00", "01/02/24 10:00"), ("1", "a", None, "3.00", "01/02/24 10:00")],
         "order_id string, product string, quantity_ordered string, price_each string, order_date string",
