@@ -130,3 +130,19 @@ def test_continue_without_order_date_leaves_output_untouched(spark, scratch):
         ("process", "load csv from source"),
     ]
     assert os.listdir(f"{scratch}/out") == ["report_month=2024-01"]
+
+
+def test_audit_table_failure_stops_before_reading(spark, scratch):
+    import os
+
+    read = []
+
+    def source():
+        read.append(True)
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in DATA_COLUMNS))
+
+    tables = AuditTables("bad.process_log", "bad.error_log", f"{scratch}/audit", provider="no_such_format")
+    with pytest.raises(Exception) as info:
+        publish_orders(spark, source, f"{scratch}/out", tables)
+    assert not isinstance(info.value, PublishFailed)
+    assert read == [] and not os.path.exists(f"{scratch}/out")
