@@ -146,3 +146,20 @@ def test_audit_table_failure_stops_before_reading(spark, scratch):
         publish_orders(spark, source, f"{scratch}/out", tables)
     assert not isinstance(info.value, PublishFailed)
     assert read == [] and not os.path.exists(f"{scratch}/out")
+
+
+def test_audit_tables_find_their_rows_again(spark, scratch):
+    from salesflow.sources import audit_tables as audit
+
+    tables = _tables(scratch, "again")
+    audit.ensure_audit_tables(spark, tables)
+    audit.append_error_rows(spark, tables, [("2024-01-01T00:00:00", "r", "p", "s", "d", "m")])
+    audit.append_process_rows(spark, tables, [("r", "2024-01-01 00:00:00", "2024-01-01 00:00:01.5", "p", "s", "d", 3, 6)])
+    # A new session knows nothing of the tables; dropping the catalog entries keeps the files.
+    spark.sql(f"DROP TABLE {tables.process_table}")
+    spark.sql(f"DROP TABLE {tables.error_table}")
+    audit.ensure_audit_tables(spark, tables)
+    audit.ensure_audit_tables(spark, tables)
+    row = spark.table(tables.process_table).first()
+    assert row["duration_seconds"] == 1.5 and row["record_insert"] == 3
+    assert spark.table(tables.error_table).count() == 1
