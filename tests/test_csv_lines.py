@@ -142,3 +142,18 @@ def test_missing_columns_are_logged_per_file(spark, data_root, scratch):
         by_file.setdefault(r["source_file"], []).append(r["column_name"])
     assert logged == {"Missing columns: " + "|".join(v) for v in by_file.values()}
     assert spark.table(tables.error_table).count() == len(by_file)
+
+
+def test_positional_reader_binds_by_position_or_fails_on_drift(spark, scratch):
+    from salesflow.sources.csv_folder import read_csv_positional
+
+    # Made-up files whose headers drift.
+    _write(f"{scratch}/drift/1.csv", "A,B,C\n1,2,3")
+    _write(f"{scratch}/drift/2.csv", "B,A,C\n4,5,6")
+    _write(f"{scratch}/drift/3.csv", "A,B\n7,8")
+    df = read_csv_positional(spark, f"{scratch}/drift")
+    rows = sorted(tuple(r[:3]) for r in df.collect())
+    assert rows == [("1", "2", "3"), ("4", "5", "6"), ("7", "8", None)]
+    strict = read_csv_positional(spark, f"{scratch}/drift", options={"enforceSchema": "false"})
+    with pytest.raises(Exception):
+        strict.collect()
