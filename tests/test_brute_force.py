@@ -109,3 +109,16 @@ def test_product_name_variants(spark, data_root, folder):
     want = {(k, p, lines[p], len(v)) for k, v in groups.items() if len(v) > 1 for p in v}
     got = {tuple(r) for r in order_reports.product_name_variants(spark, tables).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_source_file_lineage(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    raw = spark.read.parquet(f"{tables}/order_rows.parquet").collect()
+    files = defaultdict(set)
+    for r in raw:
+        files[tuple(r[c] for c in DATA_COLUMNS)].add(r["source_file"])
+    got = order_reports.source_file_lineage(spark, tables).collect()
+    assert len(got) == len(files)
+    for r in got:
+        assert r["source_file"] in files[tuple(r[c] for c in DATA_COLUMNS)]
