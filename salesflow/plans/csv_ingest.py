@@ -8,7 +8,7 @@ import uuid as uuidlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.constants import (
@@ -45,10 +45,16 @@ def ingest_csv_folder(
     quarantine_path: str,
     run_id: str | None = None,
     columns: Sequence[str] = DATA_COLUMNS,
+    landed_path: str | None = None,
 ) -> ScanResult:
     """Scan ``folder``, write rejected files and their headers to ``quarantine_path``
     (with the run id), log one load row with the accepted row and column counts, and log
-    one error row per rejected file."""
+    one error row per rejected file.
+
+    With ``landed_path`` the accepted rows are written there once as Parquet, counted by an
+    observation on that write, and returned read back, so the CSV text is parsed a single
+    time; without it they are counted with a separate pass and returned lazily.
+    """
     run_id = run_id or str(uuidlib.uuid4())
     audit.ensure_audit_tables(spark, tables)
     start = _now()
@@ -57,7 +63,18 @@ def ingest_csv_folder(
     rejected.withColumn("uuid", F.lit(run_id)).write.mode("append").parquet(quarantine_path)
     quarantined = spark.read.parquet(quarantine_path).where(F.col("uuid") == run_id)
     rejected_count = quarantined.count()
-    row_count = rows.count()
+    if landed_path is not None:
+        observed = Observation()
+        rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            landed_path
+        )
+        try:
+            row_count = int(observed.get["rows"])
+        except Exception:
+            row_count = 0
+        rows = spark.read.schema(rows.schema).parquet(landed_path)
+    else:
+        row_count = rows.count()
     audit.append_process_rows(spark, tables, [(
         run_id, audit.process_time_text(start), audit.process_time_text(_now()), PROCESS_NAME,
         STEP_LOAD, DEST_DATAFRAME, row_count, len(columns),

@@ -157,3 +157,22 @@ def test_positional_reader_binds_by_position_or_fails_on_drift(spark, scratch):
     strict = read_csv_positional(spark, f"{scratch}/drift", options={"enforceSchema": "false"})
     with pytest.raises(Exception):
         strict.collect()
+
+
+def test_ingest_lands_rows_once_and_audits_the_load(spark, scratch):
+    from salesflow.plans.csv_ingest import ingest_csv_folder
+    from salesflow.sources.audit_tables import AuditTables
+
+    # Made-up files: one accepted, one with a drifting header.
+    _write(f"{scratch}/in/ok.csv", "A,B,C\n1,2,3\n4,5,6")
+    _write(f"{scratch}/in/bad.csv", "A,C,B\n7,8,9")
+    tables = AuditTables("land.process_log", "land.error_log", f"{scratch}/audit")
+    result = ingest_csv_folder(
+        spark, f"{scratch}/in", ["A", "B", "C"], tables, f"{scratch}/quarantine",
+        run_id="r", columns=["a", "b", "c"], landed_path=f"{scratch}/landed",
+    )
+    assert result.row_count == 2 and result.rejected_count == 1
+    assert sorted(tuple(r) for r in result.rows.collect()) == [("ok.csv", 2, "1", "2", "3"), ("ok.csv", 3, "4", "5", "6")]
+    load = spark.table(tables.process_table).first()
+    assert (load["sub_process_name"], load["record_insert"], load["column_length"]) == ("load csv from source", 2, 3)
+    assert [r["table_destination"] for r in spark.table(tables.error_table).collect()] == ["bad.csv"]
