@@ -163,3 +163,19 @@ def test_audit_tables_find_their_rows_again(spark, scratch):
     row = spark.table(tables.process_table).first()
     assert row["duration_seconds"] == 1.5 and row["record_insert"] == 3
     assert spark.table(tables.error_table).count() == 1
+
+
+def test_audit_rows_on_odd_rows(spark, data_root):
+    tables = f"{data_root}/odd"
+    rows = {(r["log"], r["sub_process_name"]): r for r in q.orders_publish_audit_rows(spark, tables).collect()}
+    _, counts = duck(tables, """
+        SELECT count(*),
+               (SELECT count(*) FROM (SELECT DISTINCT order_id, product, quantity_ordered, price_each, order_date, purchase_address FROM order_rows)),
+               (SELECT count(*) FROM (SELECT sha256(concat_ws('||', order_id, product, quantity_ordered, price_each, order_date, purchase_address)) h
+                                      FROM order_rows GROUP BY 1 HAVING count(*) > 1))
+        FROM order_rows""")
+    total, distinct, digests = counts[0]
+    assert rows[("process", "load csv from source")]["record_insert"] == total
+    assert rows[("process", "write parquet")]["record_insert"] == distinct
+    assert rows[("error", "check duplicates")]["error_message"] == f"Duplicate rows found: {digests}"
+    assert ("process", "remove duplicate") not in rows and ("process", "check null_columns") not in rows
