@@ -117,7 +117,9 @@ def _judge(docs: DataFrame, carried: Column, text: str) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_positions(F.col("windows"), F.col("bits")).alias("positions"),
     ).withColumn("n_repeat_words", _covered(F.col("positions")))
-    failed = F.lit(0).cast("long")
+    # Adds nothing to the bits, but Spark does not move filters below a row number. It would
+    # otherwise copy all measurements into each filter on the verdict, many times over.
+    failed = F.monotonically_increasing_id().bitwiseAND(F.lit(0).cast("long"))
     for bit, broken in enumerate(RULES.values()):
         failed = failed.bitwiseOR(F.when(F.expr(broken), F.lit(1 << bit).cast("long")).otherwise(0))
     return rows.select("row", *MEASURES, failed.alias("failed"))
@@ -164,4 +166,5 @@ def rule_ablations(ledger: DataFrame, policy: Policy) -> DataFrame:
 def keep_good(docs: DataFrame, policy: Policy = PROSE, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text passes ``policy``, with all their columns, in one pass."""
     judged = _judge(docs, F.struct(*[docs[c] for c in docs.columns]), text)
-    return judged.where(passes(BASE) & passes(policy)).select("row.*")
+    strict = Policy(policy.name, policy.version, tuple({*BASE.rules, *policy.rules}))
+    return judged.where(passes(strict)).select("row.*")
