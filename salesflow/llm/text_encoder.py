@@ -13,7 +13,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 # Letters that stay single letters in lower case and in NFC, with punctuation after them that
 # starts neither a contraction nor a special token.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įĴ-ňŊ-ž]+)([!-&(-/:;=?@\[-`{-~]*)")
