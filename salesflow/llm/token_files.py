@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from salesflow.llm.text_encoder import encoder
 
-SHARD_BYTES = 32 << 20  # text per shard, about
+SHARD_BYTES = 16 << 20  # text per shard, about
 _GOLDEN = 0x9E3779B97F4A7C15
 
 
@@ -105,7 +105,7 @@ def build_index(keys: np.ndarray, n_null: int, sizes: np.ndarray) -> bytes:
 class Shard:
     """A shard's bytes with its index."""
 
-    def __init__(self, content: bytes, dtype: str):
+    def __init__(self, content: memoryview, dtype: str):
         width = np.dtype(dtype).itemsize
         tail = len(content) - width - 8
         size = int.from_bytes(content[tail : tail + 8], "little")
@@ -152,7 +152,7 @@ def write_token_files(
         encode = encoder(tokenizer, dtype).encode
         width = np.dtype(dtype).itemsize
         keys, sizes, n_null = [], [], 0
-        for batch in batches:
+        for batch in _slices(batches):
             ids = [encode(t) for t in batch["text"].to_pylist()]
             n_null += batch["key"].null_count
             keys.append(batch["key"].drop_null().to_numpy(zero_copy_only=False).astype(np.int64))
@@ -190,6 +190,12 @@ def write_token_files(
     )
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, to hold fewer texts as Python objects at a time."""
+    for batch in batches:
+        yield from (batch.slice(k, rows) for k in range(0, len(batch), rows))
+
+
 _CATALOG = pa.schema(
     [("file", pa.string())]
     + [(c, pa.int64()) for c in ("part", "first_key", "last_key", "n_docs", "n_tokens")]
@@ -204,7 +210,7 @@ def _contents(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def _shards(batches: Iterator[pa.RecordBatch], dtype: str) -> Iterator[tuple[str, Shard]]:
     for batch in batches:
         for path, content in zip(batch[0].to_pylist(), batch[1]):
-            yield unquote(path.rpartition("/")[2]), Shard(content.as_buffer().to_pybytes(), dtype)
+            yield unquote(path.rpartition("/")[2]), Shard(memoryview(content.as_buffer()), dtype)
 
 
 def scan_documents(spark: SparkSession, path: str, dtype: str = "<u2") -> DataFrame:
@@ -216,7 +222,6 @@ def scan_documents(spark: SparkSession, path: str, dtype: str = "<u2") -> DataFr
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, shard in _shards(batches, dtype):
-            wide = shard.ids.astype("<u4")
             sizes, ends = shard.index["sizes"].tolist(), shard.ends.tolist()
             found = list(shard.documents())
             yield pa.RecordBatch.from_pydict(
@@ -226,7 +231,7 @@ def scan_documents(spark: SparkSession, path: str, dtype: str = "<u2") -> DataFr
                     "at": pa.array([ends[k] - sizes[k] for _, k in found], pa.int64()),
                     "n_tokens": pa.array([sizes[k] for _, k in found], pa.int64()),
                     "ids_crc32": pa.array(
-                        [zlib.crc32(wide[ends[k] - sizes[k] : ends[k]]) for _, k in found], pa.int64()
+                        [zlib.crc32(shard.record(k).astype("<u4")) for _, k in found], pa.int64()
                     ),
                 }
             )
