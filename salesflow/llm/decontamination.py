@@ -142,4 +142,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     bad = found.where(contaminated(F.size("hit_words"), F.col("n_words"))).select(
         F.col(key).alias("bad_key")
     )
-    return docs.join(bad, F.col(key).eqNullSafe(F.col("bad_key")), "left_anti")
+    return docs.join(bad, docs[key].eqNullSafe(bad["bad_key"]), "left_anti")

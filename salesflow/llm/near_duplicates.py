@@ -151,4 +151,4 @@ def keep_one_per_class(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     classes = near_duplicate_classes(docs, key)
     gone = classes.where(~F.col(key).eqNullSafe(F.col("class_id"))).select(F.col(key).alias("gone"))
-    return docs.join(gone, F.col(key).eqNullSafe(F.col("gone")), "left_anti")
+    return docs.join(gone, docs[key].eqNullSafe(gone["gone"]), "left_anti")

@@ -169,10 +169,8 @@ def take_mix(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
 
     Rows that share a key are all taken as often as the most taken of them.
     """
-    times = mix.groupBy(F.col(key).alias("mix_key")).agg(F.max("copies").alias("mix_copies"))
-    repeats = F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))
-    return (
-        docs.join(times.where("mix_copies > 0"), F.col(key).eqNullSafe(F.col("mix_key")))
-        .select(*[docs[c] for c in docs.columns], repeats.alias("mix_copy"))
-        .drop("mix_copy")
+    times = mix.groupBy(mix[key].alias("mix_key")).agg(F.max("copies").alias("copies"))
+    taken = times.where("copies > 0").select(
+        "mix_key", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
     )
+    return docs.join(taken, docs[key].eqNullSafe(taken["mix_key"])).select(*[docs[c] for c in docs.columns])
