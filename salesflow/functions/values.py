@@ -1,15 +1,13 @@
-"""Predicates on raw text values and null-safe row comparison."""
+"""Predicates on raw text values."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 
 # A plain quantity: ASCII digits only. A plain price: digits, optionally '.' and one or two
 # digits. No signs, spaces, currency symbols or thousands separators.
-PLAIN_QUANTITY_PATTERN = r"^[0-9]+$"
-PLAIN_PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+PLAIN_QUANTITY_PATTERN = r"^[0-9]+\z"
+PLAIN_PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def is_plain_quantity(c: Column) -> Column:
@@ -20,12 +18,3 @@ def is_plain_quantity(c: Column) -> Column:
 def is_plain_price(c: Column) -> Column:
     """True when the text is a price written as digits with at most two decimals."""
     return c.rlike(PLAIN_PRICE_PATTERN)
-
-
-def null_safe_equal(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
-    """Join condition matching rows equal in every column, NULL equal to NULL."""
-    cond = None
-    for name in columns:
-        term = left[name].eqNullSafe(right[name])
-        cond = term if cond is None else cond & term
-    return cond

@@ -186,9 +186,10 @@ def run_outcomes(process_log: DataFrame, error_log: DataFrame) -> DataFrame:
             )["s"].alias("last_step"),
         )
     )
-    warning = F.col("error_message").startswith(MSG_NULL_COLUMNS) | F.col(
+    # The names or figures may follow the colon without a space.
+    warning = F.col("error_message").startswith(MSG_NULL_COLUMNS.rstrip()) | F.col(
         "error_message"
-    ).startswith(MSG_DUPLICATES)
+    ).startswith(MSG_DUPLICATES.rstrip())
     # Error rows can carry long stack traces; only their identity and the failure flag are
     # needed, so repeats are merged on a narrow (run, row digest, flag) projection.
     errors = (

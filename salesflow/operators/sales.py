@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.constants import DATA_COLUMNS, ORDER_TIME_COLUMN, REPORT_MONTH_COLUMN
@@ -44,6 +44,34 @@ def monthly_revenue(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> Dat
     )
 
 
+def order_totals(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
+    """One row per order over its distinct lines: counts, first order time, units and revenue.
+
+    ``consistent`` is false when an order's lines hold two different order times or addresses,
+    which points to a reused order number or a changed resend. Repeated header lines and lines
+    without an order number are left out.
+    """
+    lines = cleanse(df, columns, ntz=True).where(
+        F.col("order_id").isNotNull() & (F.col("order_id") != "Order ID")
+    )
+    valid = is_plain_quantity(F.col("quantity_ordered")) & is_plain_price(F.col("price_each"))
+    valid = F.coalesce(valid, F.lit(False))
+    qty = F.col("quantity_ordered").try_cast("decimal(20,0)")
+    price = F.col("price_each").try_cast("decimal(22,2)")
+
+    def one_value(name: str) -> Column:
+        return F.min(name).eqNullSafe(F.max(name))
+
+    return lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~valid).alias("invalid_lines"),
+        F.min(ORDER_TIME_COLUMN).cast("timestamp").alias("ordered_at"),
+        F.coalesce(F.sum(F.when(valid, qty)), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(F.sum(F.when(valid, qty * price)), F.lit(0)).cast("decimal(24,2)").alias("revenue"),
+        (one_value(ORDER_TIME_COLUMN) & one_value("purchase_address")).alias("consistent"),
+    )
+
+
 def top_products_by_month(
     df: DataFrame, top: int = 3, columns: Sequence[str] = DATA_COLUMNS
 ) -> DataFrame:

@@ -107,13 +107,18 @@ def publish_csv_folder(
     on_error: str = "fail",
 ) -> PublishResult:
     """The whole job from files: read the folder under the contract (rejected files are
-    logged), then check, deduplicate, parse and publish the accepted rows by month."""
+    logged), then check, deduplicate, parse and publish the accepted rows by month.
+
+    Windows line ends are accepted. When no file fits the contract the run fails before it
+    writes, so the output keeps what it held; the columns each file lacks are logged.
+    """
     run_id = run_id or str(uuidlib.uuid4())
     if _inside(output_path, folder) or _inside(folder, output_path):
         raise ValueError("the output folder must not contain the input folder or lie inside it")
     audit.ensure_audit_tables(spark, tables)
-    lines = read_csv_lines(spark, folder)
-    if lines.select("source_file").limit(1).count() == 0:
+    lines = read_csv_lines(spark, folder).withColumn("line", F.regexp_replace("line", "\\r$", ""))
+    n_files = lines.where("line_no = 1").count()
+    if n_files == 0:
         audit.append_error_rows(spark, tables, [(
             audit.error_time_text(_now()), run_id, PROCESS_NAME, STEP_LOAD, folder,
             f"No CSV file found in {folder}",
@@ -121,15 +126,26 @@ def publish_csv_folder(
         return PublishResult(run_id=run_id, output_path=output_path, status="failed",
                              failures=[STEP_LOAD])
     rows, rejected = scan_lines(lines, list(contract), list(DATA_COLUMNS))
+    mismatch = F.concat(F.lit("Header does not match the column contract: "), F.col("header_line"))
+    findings = rejected.select(
+        "source_file", F.lit(STEP_LOAD).alias("step"), mismatch.alias("error_message")
+    )
+    stopped = rejected.count() == n_files
+    if stopped:
+        without_bom = lines.withColumn("line", F.regexp_replace("line", "^\ufeff", ""))
+        missing = missing_columns_messages(without_bom, list(contract))
+        findings = missing.select(
+            "source_file", F.lit(STEP_MISSING_COLUMNS).alias("step"), "error_message"
+        ).unionByName(findings.join(missing, "source_file", "left_anti"))
     stamp = audit.error_time_text(_now())
-    audit.append_error_records(spark, tables, rejected.select(
+    audit.append_error_records(spark, tables, findings.select(
         F.lit(stamp).alias("timestamp"), F.lit(run_id).alias("uuid"),
-        F.lit(PROCESS_NAME).alias("process_name"), F.lit(STEP_LOAD).alias("sub_process_name"),
-        F.col("source_file").alias("table_destination"),
-        F.concat(F.lit("Header does not match the column contract: "), F.col("header_line")).alias(
-            "error_message"
-        ),
+        F.lit(PROCESS_NAME).alias("process_name"), F.col("step").alias("sub_process_name"),
+        F.col("source_file").alias("table_destination"), "error_message",
     ))
+    if stopped:
+        return PublishResult(run_id=run_id, output_path=output_path, status="failed",
+                             failures=[STEP_MISSING_COLUMNS])
     try:
         return publish_orders(
             spark, rows.select(*DATA_COLUMNS), output_path, tables, run_id=run_id,

@@ -7,14 +7,25 @@ DuckDB SQL over views named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.constants import DATA_COLUMNS, ORDER_TIME_COLUMN, REPORT_MONTH_COLUMN
+from salesflow.constants import (
+    DATA_COLUMNS,
+    DEST_DATAFRAME,
+    MSG_DUPLICATES,
+    ORDER_TIME_COLUMN,
+    PROCESS_NAME,
+    REPORT_MONTH_COLUMN,
+    STEP_CHECK_DUPLICATES,
+    STEP_NULL_COLUMNS,
+)
 from salesflow.operators import quality, sales, transforms
 from salesflow.plans.duckdb_sql import DATA, order_time_sql, report_month_sql
+from salesflow.sources import audit_tables as audit
 from salesflow.sources import scratch
 from salesflow.sources.quarantine import quarantine
 from salesflow.sources.tables import read_table
@@ -26,6 +37,18 @@ def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_rows")
 
 
+def _log_warning(spark: SparkSession, messages: DataFrame, step: str) -> None:
+    """Append warnings about the raw rows to a fresh error log."""
+    stamp = audit.error_time_text(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    tables = audit.fresh_audit_tables(spark)
+    audit.ensure_audit_tables(spark, tables)
+    audit.append_error_records(spark, tables, messages.select(
+        F.lit(stamp).alias("timestamp"), F.lit(str(uuid.uuid4())).alias("uuid"),
+        F.lit(PROCESS_NAME).alias("process_name"), F.lit(step).alias("sub_process_name"),
+        F.lit(DEST_DATAFRAME).alias("table_destination"), F.col("message").alias("error_message"),
+    ))
+
+
 # --- end-to-end slice -----------------------------------------------------------------
 
 
@@ -70,8 +93,14 @@ NULL_PROFILE_SQL = " UNION ALL ".join(
 
 
 def null_columns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The null warning naming the data columns that hold NULLs, in table order."""
-    return quality.null_columns_report(_orders(spark, tables_dir))
+    """The null warning naming the data columns that hold NULLs, in table order.
+
+    The warning is also written to a fresh error log, as the publish job does.
+    """
+    scratch.checkpoint_root(spark)
+    report = quality.null_columns_report(_orders(spark, tables_dir)).checkpoint()
+    _log_warning(spark, report.select(F.col("message")), STEP_NULL_COLUMNS)
+    return report
 
 
 NULL_COLUMNS_REPORT_SQL = f"""
@@ -166,8 +195,16 @@ SELECT {DATA}, count(*)::BIGINT AS row_count FROM order_rows GROUP BY ALL HAVING
 
 
 def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The duplicate warning figures: repeated fingerprints and surplus rows."""
-    return quality.duplicate_count(_orders(spark, tables_dir), mode="concat")
+    """The duplicate warning figures: repeated fingerprints and surplus rows.
+
+    When there are any, the warning is also written to a fresh error log.
+    """
+    scratch.checkpoint_root(spark)
+    figures = quality.duplicate_count(_orders(spark, tables_dir), mode="concat").checkpoint()
+    repeated = figures.where("duplicate_groups > 0")
+    message = F.concat(F.lit(MSG_DUPLICATES), F.col("duplicate_groups").cast("string"))
+    _log_warning(spark, repeated.select(message.alias("message")), STEP_CHECK_DUPLICATES)
+    return figures
 
 
 DUPLICATE_COUNT_SQL = f"""
@@ -339,6 +376,26 @@ FROM m WHERE report_month IS NOT NULL GROUP BY 1
 """
 
 
+def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per order with its units, revenue and whether its lines agree."""
+    return sales.order_totals(_orders(spark, tables_dir))
+
+
+ORDER_TOTALS_SQL = f"""
+WITH l AS (SELECT DISTINCT {DATA} FROM order_rows WHERE order_id IS NOT NULL AND order_id <> 'Order ID'),
+m AS (SELECT *, {order_time_sql()} AS t,
+             coalesce(regexp_full_match(quantity_ordered, '[0-9]+') AND TRY_CAST(quantity_ordered AS DECIMAL(38,0)) >= 1
+                      AND regexp_full_match(price_each, '[0-9]+(\\.[0-9]{{1,2}})?'), false) AS valid
+      FROM l)
+SELECT order_id, count(*)::BIGINT AS lines, count(*) FILTER (WHERE NOT valid)::BIGINT AS invalid_lines,
+       min(t) AS ordered_at,
+       coalesce(sum(TRY_CAST(quantity_ordered AS DECIMAL(20,0))) FILTER (WHERE valid), 0)::BIGINT AS units,
+       coalesce(sum(TRY_CAST(quantity_ordered AS DECIMAL(20,0)) * TRY_CAST(price_each AS DECIMAL(22,2))) FILTER (WHERE valid), 0)::DECIMAL(24,2) AS revenue,
+       count(DISTINCT t) < 2 AND count(DISTINCT purchase_address) < 2 AS consistent
+FROM m GROUP BY 1
+"""
+
+
 def top_products_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best-selling products of each month by units."""
     return sales.top_products_by_month(_orders(spark, tables_dir), top=3)

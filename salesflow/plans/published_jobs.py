@@ -73,11 +73,16 @@ def rewrite_months(
     The rows are rewritten into ``new_location`` first; only then is the table pointed at
     it, so readers of the table see either the old files or the complete new ones.
     """
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_file_bytes))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size, None)
+    spark.conf.set(size, str(target_file_bytes))
     try:
         written = write_months(spark.table(table), new_location)
     finally:
-        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        if before is None:
+            spark.conf.unset(size)
+        else:
+            spark.conf.set(size, before)
     spark.sql(f"ALTER TABLE {table} SET LOCATION {audit.sql_string(new_location)}")
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.catalog.refreshTable(table)

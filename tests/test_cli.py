@@ -26,16 +26,21 @@ def test_publish_and_history_from_the_command_line(spark, scratch, capsys):
     assert "write parquet" in shown and "Duplicate rows found: 1" in shown
 
 
-def test_rejected_file_is_logged_and_empty_input_fails(spark, scratch, capsys):
-    # Made-up order file lacking the address column: the file is rejected, the run goes on.
+def test_run_without_an_accepted_file_keeps_the_published_rows(spark, scratch, capsys):
+    # Made-up order files: a good one with Windows line ends, then one lacking the address.
+    good = "Order ID,Product,Quantity Ordered,Price Each,Order Date,Purchase Address\r\n1,Lamp,1,9.99,01/05/24 10:00,Here\r\n"
+    _write(f"{scratch}/good/a.csv", good)
     _write(f"{scratch}/in/a.csv", "Order ID,Product,Quantity Ordered,Price Each,Order Date\n1,Lamp,1,9.99,01/05/24 10:00")
     common = ["--audit-location", f"{scratch}/audit", "--process-table", "cli2.process_log",
-              "--error-table", "cli2.error_log"]
-    code = main(["publish", "--input", f"{scratch}/in", "--output", f"{scratch}/out", "--run-id", "r1", *common], spark)
-    assert code == 0
+              "--error-table", "cli2.error_log", "--output", f"{scratch}/out"]
+    assert main(["publish", "--input", f"{scratch}/good", *common], spark) == 0
+    before = spark.read.parquet(f"{scratch}/out").collect()
+    assert [r["purchase_address"] for r in before] == ["Here"]
+    assert main(["publish", "--input", f"{scratch}/in", "--run-id", "r1", *common], spark) == 1
+    assert spark.read.parquet(f"{scratch}/out").collect() == before
     errors = spark.table("cli2.error_log").where("uuid = 'r1'").collect()
-    assert [e["table_destination"] for e in errors] == ["a.csv"]
+    assert [(e["table_destination"], e["error_message"]) for e in errors] == [("a.csv", "Missing columns: Purchase Address")]
+    assert spark.table("cli2.process_log").where("uuid = 'r1'").count() == 0
     os.makedirs(f"{scratch}/empty")
-    code = main(["publish", "--input", f"{scratch}/empty", "--output", f"{scratch}/out2", *common], spark)
-    assert code == 1
-    assert not os.path.exists(f"{scratch}/out2")
+    assert main(["publish", "--input", f"{scratch}/empty", *common], spark) == 1
+    assert spark.read.parquet(f"{scratch}/out").collect() == before

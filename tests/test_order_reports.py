@@ -6,6 +6,7 @@ from tests.oracle import assert_same
 CASES = [
     ("monthly_distinct_lines", q.monthly_distinct_lines, q.MONTHLY_DISTINCT_LINES_SQL),
     ("published_month_counts", q.published_month_counts, q.PUBLISHED_MONTH_COUNTS_SQL),
+    ("order_totals", q.order_totals, q.ORDER_TOTALS_SQL),
     ("null_profile", q.null_profile, q.NULL_PROFILE_SQL),
     ("null_columns_report", q.null_columns_report, q.NULL_COLUMNS_REPORT_SQL),
     ("table_shape", q.table_shape, q.TABLE_SHAPE_SQL),

@@ -191,3 +191,12 @@ def test_udf_fallback_matches_jvm_normal_form(spark):
     for r in rows:
         want = None if r["v"] is None else unicodedata.normalize("NFC", r["v"]).strip().lower()
         assert r["u"] == want and r["j"] == want, repr(r["v"])
+
+
+def test_plain_numbers_end_where_the_text_ends(spark):
+    from salesflow.functions.values import is_plain_price, is_plain_quantity
+
+    rows = spark.createDataFrame([("2", "1.5"), ("2\n", "1.5\n")], "q string, p string")
+    assert [tuple(r) for r in rows.select(is_plain_quantity(rows.q), is_plain_price(rows.p)).collect()] == [
+        (True, True), (False, False),
+    ]
