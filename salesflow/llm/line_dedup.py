@@ -56,8 +56,16 @@ def _word_set(line: Column, table: bytes) -> Column:
     return F.sort_array(F.transform(hashes, rank))
 
 
+def _prefix_size(size: Column, similarity: float) -> Column:
+    return size - F.ceil(size * similarity - 1e-9).cast("int") + 1
+
+
 def _matches(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of sets that may match, as their first lines: (a_key, a_line) before (b_key, b_line)."""
+    """Pairs of sets that may match, as their first lines: (a_key, a_line) before (b_key, b_line).
+
+    Whichever prefix ends first in the order of words, none of its words can be in the rest of
+    the other set. So two sets share no more words than their prefixes do, plus one set's rest.
+    """
     starts = classes.select("key", "line", "size", F.posexplode("prefix").alias("place", "word"))
     a, b = starts.alias("a"), starts.alias("b")
     earlier = (F.col("a.key") < F.col("b.key")) | (
@@ -65,12 +73,20 @@ def _matches(classes: DataFrame, similarity: float) -> DataFrame:
     )
     fits = F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9
     needed = (F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-9
-    possible = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    return (
+    # Shared words before this one, at most, and from this one on.
+    possible = F.least("a.place", "b.place") + F.least(
+        F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")
+    )
+    ends = [f"{t}_{c}" for t in "ab" for c in ("key", "line", "size")]
+    shared = (
         a.join(b, (F.col("a.word") == F.col("b.word")) & earlier & fits & (possible >= needed))
-        .select(*[F.col(f"{t}.{c}").alias(f"{t}_{c}") for t in "ab" for c in ("key", "line")])
-        .distinct()
+        .select(*[F.col(c.replace("_", ".", 1)).alias(c) for c in ends])
+        .groupBy(*ends)
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    rest = F.greatest(*[F.col(c) - _prefix_size(F.col(c), similarity) for c in ("a_size", "b_size")])
+    enough = (F.col("a_size") + F.col("b_size")) * (similarity / (1 + similarity)) - 1e-9
+    return shared.where(F.col("n") + rest >= enough).select("a_key", "a_line", "b_key", "b_line")
 
 
 def drop_similar_lines(
@@ -88,10 +104,11 @@ def drop_similar_lines(
         F.trim("words") != ""
     )
     size = F.size("set")
-    prefix = size - F.ceil(size * similarity - 1e-9).cast("int") + 1
+    # Half as long, the words of the prefixes still find every match; pairs are verified anyway.
+    prefix = F.transform(F.slice("set", F.lit(1), _prefix_size(size, similarity)), lambda w: F.hash(w))
     folder = new_folder(spark, "line-sets")
     sets.select(
-        "key", "line", F.xxhash64("set").alias("name"), size.alias("size"), F.slice("set", F.lit(1), prefix).alias("prefix")
+        "key", "line", F.xxhash64("set").alias("name"), size.alias("size"), prefix.alias("prefix")
     ).write.parquet(folder)
     described = spark.read.parquet(folder)
 
