@@ -2,13 +2,14 @@
 
 Lines are sets of words, separated by spaces. Two sets match when their Jaccard similarity reaches a threshold. Words
 are ordered by rarity, and two sets can only match if they share a word among the first few of
-each (the prefix), so lines are joined on those words alone. Sizes and the word's positions in
-both sets rule out most of the rest, and the remaining pairs are verified over their whole sets. A
+each (the prefix), so lines are joined on those words alone. Sizes, the word's positions in both sets
+and a few bits that describe each whole set rule out most of the rest, and the remaining pairs are
+verified over their texts. A
 line goes when an earlier line (by document, then line number) matches it; both are taken from
 the input, so a removed line still removes later ones.
 
 Nulls and odd rows: a null text has no lines and stays null; lines without words are always kept;
-a null key comes before all others; rows that share a key count as one document and get the same
+a null key comes before all others, and counts as the smallest long; rows that share a key count as one document and get the same
 removals; an empty table gives no rows. Only the key and text columns are read.
 """
 
@@ -23,6 +24,7 @@ from salesflow.sources.scratch import new_folder
 
 SIMILARITY = 0.8
 RARITY_SLOTS = 1 << 16
+NO_KEY = -(1 << 63)
 
 
 def _slot(word_hash: Column) -> Column:
@@ -60,94 +62,127 @@ def _prefix_size(size: Column, similarity: float) -> Column:
     return size - F.ceil(size * similarity - 1e-9).cast("int") + 1
 
 
-def _matches(classes: DataFrame, similarity: float) -> DataFrame:
+def _marks(words: Column) -> Column:
+    """64 bits of a set: each word flips the bit that the last bits of its hash name.
+
+    Sets that differ in d words differ in at most d bits.
+    """
+
+    def flip(bits: Column, word: Column) -> Column:
+        bit = word.bitwiseAND(F.lit(63)).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+
+    return F.aggregate(words, F.lit(0).cast("long"), flip)
+
+
+def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
     """Pairs of sets that may match, as their first lines: (a_key, a_line) before (b_key, b_line).
 
-    Whichever prefix ends first in the order of words, none of its words can be in the rest of
-    the other set. So two sets share no more words than their prefixes do, plus one set's rest.
+    Sets that match share some least number of words. Counted from the first word they share, both
+    must have that many left, and their marks may only differ by as many bits as there are words
+    outside the shared ones.
     """
-    starts = classes.select("key", "line", "size", F.posexplode("prefix").alias("place", "word"))
+    # Written once, so that both sides of the join read one shuffle of the same rows.
+    starts = classes.where(F.col("size") + 1 <= F.col("size") / similarity + 1e-9).select(
+        "key", "line", "size", "marks", F.posexplode("prefix").alias("place", "word")
+    )
+    starts = _written(starts, "line-prefixes")
     a, b = starts.alias("a"), starts.alias("b")
     earlier = (F.col("a.key") < F.col("b.key")) | (
         (F.col("a.key") == F.col("b.key")) & (F.col("a.line") < F.col("b.line"))
     )
-    fits = F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9
-    needed = (F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-9
-    # Shared words before this one, at most, and from this one on.
-    possible = F.least("a.place", "b.place") + F.least(
-        F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")
+    both = F.col("a.size") + F.col("b.size")
+    shared = both * (similarity / (1 + similarity)) - 1e-9
+    left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    near = F.bit_count(F.col("a.marks").bitwiseXOR(F.col("b.marks"))) <= both - 2 * shared
+    ends = [F.col(f"{t}.{c}").alias(f"{t}_{c}") for t in "ab" for c in ("key", "line")]
+    return (
+        a.join(b, (F.col("a.word") == F.col("b.word")) & earlier & (left >= shared) & near)
+        .select(*ends)
+        .distinct()
+    )
+
+
+def _written(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` through a fresh folder: computed once, and of known size when Spark plans a join."""
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+def _same_key() -> Column:
+    """Joins texts (``of``) with lines (``key``), in which ``NO_KEY`` stands for a null key."""
+    return F.col("of").eqNullSafe(F.nullif("key", F.lit(NO_KEY).cast("long")))
+
+
+def _verified(pairs: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """The later lines, as ``key, line``, of the pairs whose whole sets of words are alike."""
+    ends = pairs.select(F.col("a_key").alias("key"), F.col("a_line").alias("line")).unionAll(
+        pairs.select("b_key", "b_line")
+    )
+    wanted = _written(ends.groupBy("key").agg(F.collect_set("line").alias("wanted")), "lines-wanted")
+    found = rows.join(wanted, _same_key()).select(
+        "key", "wanted", F.split("text", "\n").alias("parts")
     )
-    ends = [f"{t}_{c}" for t in "ab" for c in ("key", "line", "size")]
-    shared = (
-        a.join(b, (F.col("a.word") == F.col("b.word")) & earlier & fits & (possible >= needed))
-        .select(*[F.col(c.replace("_", ".", 1)).alias(c) for c in ends])
-        .groupBy(*ends)
-        .agg(F.count(F.lit(1)).alias("n"))
+    words = F.transform("wanted", lambda i: F.struct(i.alias("line"), F.get("parts", i).alias("words")))
+    sets = found.select("key", F.explode(words).alias("at")).select(
+        "key", "at.line", F.array_distinct(F.split(F.trim("at.words"), " +")).alias("set")
     )
-    rest = F.greatest(*[F.col(c) - _prefix_size(F.col(c), similarity) for c in ("a_size", "b_size")])
-    enough = (F.col("a_size") + F.col("b_size")) * (similarity / (1 + similarity)) - 1e-9
-    return shared.where(F.col("n") + rest >= enough).select("a_key", "a_line", "b_key", "b_line")
+    sets = _written(sets, "line-words")
+    for t in "ab":
+        pairs = pairs.join(sets.toDF(f"{t}_key", f"{t}_line", f"{t}_set"), [f"{t}_key", f"{t}_line"])
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    alike = common >= (F.size("a_set") + F.size("b_set") - common) * similarity - 1e-9
+    return pairs.where(alike).select(F.col("b_key").alias("key"), F.col("b_line").alias("line"))
 
 
 def drop_similar_lines(
     docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
     """``key, n_lines, removed_lines`` (line numbers from 0) and the remaining ``text`` per row."""
-    spark = docs.sparkSession
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("of"), F.col(text).alias("text"))
     table = _rarity_table(rows)
-    lines = rows.select(
-        F.coalesce("key", F.lit(-(1 << 63)).cast("long")).alias("key"),
-        F.posexplode(F.split("text", "\n")).alias("line", "words"),
-    )
-    sets = lines.select("key", "line", _word_set(F.trim("words"), table).alias("set")).where(
-        F.trim("words") != ""
+    place = F.coalesce("of", F.lit(NO_KEY).cast("long"))
+    lines = rows.select(place.alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    sets = lines.where(F.trim("words") != "").select(
+        "key", "line", _word_set(F.trim("words"), table).alias("set")
     )
     size = F.size("set")
     # Half as long, the words of the prefixes still find every match; pairs are verified anyway.
     prefix = F.transform(F.slice("set", F.lit(1), _prefix_size(size, similarity)), lambda w: F.hash(w))
-    folder = new_folder(spark, "line-sets")
-    sets.select(
-        "key", "line", F.xxhash64("set").alias("name"), size.alias("size"), prefix.alias("prefix")
-    ).write.parquet(folder)
-    described = spark.read.parquet(folder)
+    described = sets.select(
+        "key",
+        "line",
+        F.xxhash64("set").alias("name"),
+        size.alias("size"),
+        _marks(F.col("set")).alias("marks"),
+        prefix.alias("prefix"),
+    )
+    described = _written(described, "line-sets")
 
     # Equal sets are one class, named by its hash and size; its first line stands for it.
-    first = described.groupBy("name", "size").agg(F.min(F.struct("key", "line", "prefix")).alias("f"))
-    classes = first.select("name", "size", "f.key", "f.line", "f.prefix")
-    pairs = _matches(classes, similarity)
-    text_of = rows.where("key IS NOT NULL AND text IS NOT NULL")
-
-    def with_set(found: DataFrame, end: str) -> DataFrame:
-        line = F.get(F.split("text", "\n"), F.col(f"{end}_line"))
-        words = F.array_distinct(F.split(F.trim(line), " +"))
-        return found.join(text_of.withColumnRenamed("key", f"{end}_key"), f"{end}_key").select(
-            *found.columns, words.alias(f"{end}_set")
-        )
+    whole = F.struct("key", "line", "marks", "prefix")
+    first = described.groupBy("name", "size").agg(F.min(whole).alias("f"))
+    pairs = _written(_candidates(first.select("size", "f.*"), similarity), "line-pairs")
+    near = _verified(pairs, rows, similarity)
+
+    at = F.struct("key", "line")
+    firsts = described.groupBy("name", "size").agg(F.min(at).alias("first"))
+    again = described.join(firsts, ["name", "size"]).where(at > F.col("first")).select("key", "line")
+    gone = near.unionAll(again).groupBy("key").agg(F.array_sort(F.collect_set("line")).alias("removed"))
+    gone = _written(gone, "lines-removed")
 
-    both = with_set(with_set(pairs, "a"), "b")
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    alike = common >= (F.size("a_set") + F.size("b_set") - common) * similarity - 1e-9
-    near = both.where(alike).select(F.col("b_key").alias("key"), F.col("b_line").alias("line"))
-    again = (
-        described.select("name", "size", "key", "line")
-        .join(classes.select("name", "size", F.struct("key", "line").alias("first")), ["name", "size"])
-        .where(F.struct("key", "line") > F.col("first"))
-        .select("key", "line")
-    )
-    gone = (
-        near.unionAll(again)
-        .groupBy(F.col("key").alias("of"))
-        .agg(F.array_sort(F.collect_set("line")).alias("removed_lines"))
-    )
-    all_lines = F.split("text", "\n")
-    removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("removed_lines"))
     return (
-        rows.join(gone, F.coalesce("key", F.lit(-(1 << 63)).cast("long")) == F.col("of"), "left")
-        .select("key", "text", all_lines.alias("parts"), removed.alias("removed_lines"))
+        rows.join(gone, _same_key(), "left")
+        .select(
+            "of",
+            "text",
+            F.split("text", "\n").alias("parts"),
+            F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines"),
+        )
         .select(
-            F.col("key").alias(key),
+            F.col("of").alias(key),
             F.when(F.col("text").isNull(), 0).otherwise(F.size("parts")).alias("n_lines"),
             "removed_lines",
             F.when(F.size("removed_lines") == 0, F.col("text"))
