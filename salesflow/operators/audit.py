@@ -222,6 +222,38 @@ def run_outcomes(process_log: DataFrame, error_log: DataFrame) -> DataFrame:
     )
 
 
+def overlapping_runs(process_log: DataFrame, slot_seconds: int = 3600) -> DataFrame:
+    """Pairs of runs that ran at the same time, the one that started first on the left.
+
+    ``stale_output`` tells whether the first run still wrote its output after the second had.
+    Runs meet in time slots: the first run is in every slot it touches, the second only in the one
+    it starts in, so each pair is found once and only runs of the same time are compared.
+    """
+    written = F.when(F.col("sub_process_name") == STEP_WRITE, process_log_time("ts_end"))
+    runs = process_log.groupBy("uuid").agg(
+        F.min(process_log_time("ts_start")).alias("start"),
+        F.max(process_log_time("ts_end")).alias("end"),
+        F.max(written).alias("written"),
+    )
+
+    def slot(time: str):
+        return F.floor(F.unix_seconds(F.col(time).cast("timestamp")) / slot_seconds)
+
+    slots = F.explode(F.sequence(slot("start"), F.greatest(slot("start"), slot("end"))))
+    a = runs.where("end IS NOT NULL").withColumn("slot", slots).alias("a")
+    b = runs.withColumn("slot", slot("start")).alias("b")
+    first = (F.col("a.start") < F.col("b.start")) | (
+        (F.col("a.start") == F.col("b.start")) & (F.col("a.uuid") < F.col("b.uuid"))
+    )
+    together = (F.col("a.start") < F.col("b.end")) & (F.col("b.start") < F.col("a.end"))
+    return a.join(b, (F.col("a.slot") == F.col("b.slot")) & first & together).select(
+        F.col("a.uuid").alias("first_uuid"),
+        F.col("b.uuid").alias("second_uuid"),
+        seconds_between(F.col("b.start"), F.least("a.end", "b.end")).alias("overlap_seconds"),
+        F.coalesce(F.col("a.written") > F.col("b.written"), F.lit(False)).alias("stale_output"),
+    )
+
+
 def run_row_loss(process_log: DataFrame) -> DataFrame:
     """Per completed run: rows loaded, rows written, and how many deduplication removed."""
     per_run = (

@@ -72,6 +72,41 @@ def order_totals(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFr
     )
 
 
+def products_bought_together(df: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance (``lift``).
+
+    An order holds few products, so pairing them within orders stays small even for a product
+    that is in a tenth of all orders.
+    """
+    held = (
+        df.where("order_id IS NOT NULL AND product IS NOT NULL AND order_id <> 'Order ID'")
+        .select("order_id", "product")
+        .distinct()
+    )
+    a, b = held.toDF("order_id", "product_a"), held.toDF("order_id", "product_b")
+    pairs = (
+        a.join(b, "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    sold = held.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    total = held.agg(F.count_distinct("order_id")).scalar()
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return (
+        pairs.join(sold.toDF("product_a", "orders_a"), "product_a")
+        .join(sold.toDF("product_b", "orders_b"), "product_b")
+        .select(
+            "product_a",
+            "product_b",
+            "orders",
+            "orders_a",
+            "orders_b",
+            (F.col("orders").cast("double") * total / chance).alias("lift"),
+        )
+    )
+
+
 def top_products_by_month(
     df: DataFrame, top: int = 3, columns: Sequence[str] = DATA_COLUMNS
 ) -> DataFrame:

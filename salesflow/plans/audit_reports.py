@@ -103,6 +103,22 @@ FROM p FULL OUTER JOIN e ON p.uuid = e.uuid
 """
 
 
+def overlapping_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs that ran at the same time, and whether the older one wrote last."""
+    return audit.overlapping_runs(_process(spark, tables_dir))
+
+
+OVERLAPPING_RUNS_SQL = f"""
+WITH r AS (SELECT uuid, min({_PT}) AS s, max({_PE}) AS e,
+                  max({_PE}) FILTER (WHERE sub_process_name = 'write parquet') AS w
+           FROM process_log GROUP BY uuid)
+SELECT a.uuid AS first_uuid, b.uuid AS second_uuid,
+       (epoch_us(least(a.e, b.e)) - epoch_us(b.s)) / 1e6 AS overlap_seconds,
+       coalesce(a.w > b.w, false) AS stale_output
+FROM r a JOIN r b ON (a.s < b.s OR (a.s = b.s AND a.uuid < b.uuid)) AND a.s < b.e AND b.s < a.e
+"""
+
+
 def run_row_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded versus rows written per completed run."""
     return audit.run_row_loss(_process(spark, tables_dir))

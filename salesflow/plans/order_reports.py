@@ -457,3 +457,22 @@ SELECT column_name, regexp_replace(regexp_replace(value, '[0-9]', '9', 'g'), '[A
        count(*)::BIGINT AS rows, count(DISTINCT value)::BIGINT AS distinct_values, min(value) AS example
 FROM v GROUP BY 1, 2
 """
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products found in the same orders, to plan bundles and offers."""
+    return sales.products_bought_together(_orders(spark, tables_dir))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT order_id, product FROM order_rows
+           WHERE order_id IS NOT NULL AND product IS NOT NULL AND order_id <> 'Order ID'),
+n AS (SELECT product, count(*) AS n FROM h GROUP BY product)
+SELECT a.product AS product_a, b.product AS product_b, count(*)::BIGINT AS orders,
+       any_value(na.n)::BIGINT AS orders_a, any_value(nb.n)::BIGINT AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM h)
+         / (any_value(na.n)::DOUBLE * any_value(nb.n)) AS lift
+FROM h a JOIN h b ON a.order_id = b.order_id AND a.product < b.product
+JOIN n na ON na.product = a.product JOIN n nb ON nb.product = b.product
+GROUP BY a.product, b.product
+"""

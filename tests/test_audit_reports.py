@@ -9,6 +9,7 @@ CASES = [
     ("error_history_all", q.error_history_all, q.ERROR_HISTORY_ALL_SQL),
     ("audit_timeline", q.audit_timeline, q.AUDIT_TIMELINE_SQL),
     ("run_outcomes", q.run_outcomes, q.RUN_OUTCOMES_SQL),
+    ("overlapping_runs", q.overlapping_runs, q.OVERLAPPING_RUNS_SQL),
     ("run_row_loss", q.run_row_loss, q.RUN_ROW_LOSS_SQL),
     ("step_duration_stats", q.step_duration_stats, q.STEP_DURATION_STATS_SQL),
     ("process_log_duration_check", q.process_log_duration_check, q.PROCESS_LOG_DURATION_CHECK_SQL),

@@ -7,6 +7,7 @@ CASES = [
     ("monthly_distinct_lines", q.monthly_distinct_lines, q.MONTHLY_DISTINCT_LINES_SQL),
     ("published_month_counts", q.published_month_counts, q.PUBLISHED_MONTH_COUNTS_SQL),
     ("order_totals", q.order_totals, q.ORDER_TOTALS_SQL),
+    ("products_bought_together", q.products_bought_together, q.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("null_profile", q.null_profile, q.NULL_PROFILE_SQL),
     ("null_columns_report", q.null_columns_report, q.NULL_COLUMNS_REPORT_SQL),
     ("table_shape", q.table_shape, q.TABLE_SHAPE_SQL),
