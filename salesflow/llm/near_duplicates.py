@@ -3,9 +3,10 @@
 Two documents are linked when the weighted Jaccard similarity of their five-word shingles (each
 weighing as often as it occurs) is 0.8 or more; linked documents form classes. Texts with the same
 words are one class from the start and are searched for only once. Candidates share a band of
-their DartMinHash signatures; in each such bucket, every text is compared with the bucket's two
-outermost keys, so a bucket of any size costs two comparisons a member, and texts that are alike
-meet in many buckets.
+their DartMinHash signatures. In each such bucket, every text is first compared with the bucket's two
+outermost keys, which settles most buckets at two comparisons a member. Where a bucket still holds
+texts of different classes, all of those are compared with each other, a block against a block, so
+that every two texts that share a bucket are either in one class or known to be unlike.
 
 Nulls and odd rows: a null text, or one without words, is a class of its own; a text of fewer than
 five words is one shingle; repeated rows fall in one class; a null key keeps its row and gets the
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.components import connected_components
@@ -31,7 +32,9 @@ from salesflow.sources.scratch import checkpoint_root
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 36, 7
+BLOCK, BLOCK_BYTES = 512, 2 << 20  # texts of a bucket that are compared at a time
 _CHUNK = 1 << 20
+_COLUMNS = 1 << 12
 
 
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,8 +85,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch[0],
                 pa.array(words, pa.binary()),
                 pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32), flat),
+                pa.array([len(t) for t in folded], pa.int64()),
             ],
-            ["key", "words", "bands"],
+            ["key", "words", "bands", "bytes"],
         )
 
 
@@ -104,24 +108,139 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
 
+def shared_shingles(hashes: np.ndarray, count: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """For every two of ``n`` texts, how many shingles they share, repeats included."""
+    _, element, texts = np.unique(hashes, return_inverse=True, return_counts=True)
+    common = texts[element] > 1
+    element, count, owner = element[common], count[common], owner[common]
+    # The k-th occurrence of a shingle is a column of its own, so shared ones add up in a product.
+    most = np.zeros(len(texts), np.int64)
+    np.maximum.at(most, element, count)
+    first = np.cumsum(most) - most
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    column = np.repeat(first[element], count) + nth
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], np.repeat(owner, count)[order]
+    shared = np.zeros((n, n))
+    for low in range(0, int(most.sum()), _COLUMNS):
+        at = slice(*np.searchsorted(column, [low, low + _COLUMNS]))
+        held = np.zeros((n, _COLUMNS), np.float32)
+        held[owner[at], column[at] - low] = 1
+        shared += held @ held.T
+    return shared
+
+
+def _class_links(block: pa.Table) -> pa.Table:
+    """Links ``a, b`` between the classes of the texts in ``block``, as few as join them."""
+    folded = [fold_words(t.encode()) for t in block["text"].to_pylist()]
+    hashes, count, owner = shingles(folded)
+    shared = shared_shingles(hashes, count, owner, len(folded))
+    weight = np.bincount(owner, count, len(folded))
+    alike = shared / np.maximum(weight[:, None] + weight - shared, 1) >= SIMILARITY
+    classes = block["class_id"].to_pylist()
+    joined = {c: c for c in classes}
+    links = []
+    for i, j in zip(*np.nonzero(np.triu(alike, 1))):
+        a, b = classes[i], classes[j]
+        while joined[a] != a:
+            a = joined[a]
+        while joined[b] != b:
+            b = joined[b]
+        if a != b:
+            joined[max(a, b)] = min(a, b)
+            links.append((min(a, b), max(a, b)))
+    kind = block.schema.field("class_id").type
+    return pa.table({"a": pa.array([a for a, _ in links], kind), "b": pa.array([b for _, b in links], kind)})
+
+
+def _links_left(texts: DataFrame, classes: DataFrame, ends: DataFrame, known: DataFrame) -> DataFrame:
+    """Links ``a, b`` between classes whose texts share a bucket and were not compared so far."""
+    held = texts.join(classes, "node", "left").select(
+        "node", F.coalesce("class_id", "node").alias("class_id"), "bytes", F.explode("bands").alias("bucket")
+    )
+    # The outermost texts have been compared with all others, so three texts leave no pair.
+    rest = (
+        held.join(ends.where("n > 3"), "bucket")
+        .where("node <> low AND node <> high")
+        .select("bucket", "node", "class_id", "bytes")
+        .checkpoint()
+    )
+    by_class = rest.groupBy("bucket", "class_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("bytes").alias("bytes"),
+        F.bit_xor(F.xxhash64("node")).alias("x"),
+        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"),
+    )
+
+    def blocks(n: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK, size / BLOCK_BYTES)).cast("int")
+
+    largest = F.max(F.struct("n", "class_id", "bytes"))
+    n, size = F.sum("n"), F.sum("bytes")
+    mixed = (
+        by_class.groupBy("bucket")
+        .agg(
+            F.count(F.lit(1)).alias("classes"),
+            largest["class_id"].alias("main"),
+            # A small bucket is one block; else its largest class, alike already, has its own.
+            F.when(blocks(n, size) <= 2, 0).otherwise(blocks(largest["n"], largest["bytes"])).alias("main_blocks"),
+            F.when(blocks(n, size) <= 2, 1)
+            .otherwise(blocks(n - largest["n"], size - largest["bytes"]))
+            .alias("blocks"),
+            n.alias("n"),
+            F.bit_xor("x").alias("x"),
+            F.bit_xor("y").alias("y"),
+        )
+        .where("classes > 1")
+        # Buckets with the same texts are looked at once.
+        .groupBy("n", "x", "y")
+        .agg(F.min(F.struct("bucket", "main", "main_blocks", "blocks")).alias("b"))
+        .select("b.*")
+    )
+    in_main = (F.col("class_id") == F.col("main")) & (F.col("main_blocks") > 0)
+    number = F.xxhash64("node", F.lit(2))
+    own = F.when(in_main, F.col("blocks") + F.pmod(number, F.greatest("main_blocks", F.lit(1))))
+    own = own.otherwise(F.pmod(number, "blocks")).cast("int")
+    last = F.when(in_main, F.col("blocks")).otherwise(F.col("blocks") + F.col("main_blocks")) - 1
+    met = (
+        rest.join(mixed, "bucket")
+        .select("bucket", "node", "class_id", own.alias("own"), last.alias("last"))
+        .join(known.select(F.col("key").alias("node"), "text"), "node")
+        .select("bucket", "class_id", "text", "own", F.explode(F.sequence(F.lit(0), "last")).alias("other"))
+    )
+    kind = texts.schema["node"].dataType.simpleString()
+    return (
+        met.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "class_id", "text")
+        .groupBy("bucket", "i", "j")
+        .applyInArrow(_class_links, f"a {kind}, b {kind}")
+        .distinct()
+        .checkpoint()
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, class_id`` for every row: the smallest key among the documents it is linked to."""
     checkpoint_root(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     signed = rows.mapInArrow(
-        _signatures, f"key {kind}, words binary, bands array<long>"
+        _signatures, f"key {kind}, words binary, bands array<long>, bytes long"
     ).checkpoint()
     # One row per distinct sequence of words; only these are compared.
     texts = (
         signed.where("words IS NOT NULL")
         .groupBy("words")
-        .agg(F.min("key").alias("node"), F.first("bands").alias("bands"))
+        .agg(F.min("key").alias("node"), F.first("bands").alias("bands"), F.first("bytes").alias("bytes"))
         .checkpoint()
     )
     members = texts.where("node IS NOT NULL").select("node", F.explode("bands").alias("bucket"))
-    ends = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    hubs = ends.where("low < high").select("bucket", F.explode(F.array("low", "high")).alias("a"))
+    ends = (
+        members.groupBy("bucket")
+        .agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("n"))
+        .where("low < high")
+        .checkpoint()
+    )
+    hubs = ends.select("bucket", F.explode(F.array("low", "high")).alias("a"))
     pairs = (
         members.join(hubs, "bucket")
         .where("a <> node")
@@ -136,8 +255,13 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         .mapInArrow(_alike, f"a {kind}, b {kind}")
     )
     classes = connected_components(links)
-    named = texts.join(classes, "node", "left").select(
-        "words", F.coalesce("class_id", "node").alias("class_id")
+    left = _links_left(texts.where("node IS NOT NULL"), classes, ends, known)
+    wider = connected_components(left).toDF("class_id", "wider_id")
+    named = (
+        texts.join(classes, "node", "left")
+        .select("words", F.coalesce("class_id", "node").alias("class_id"))
+        .join(wider, "class_id", "left")
+        .select("words", F.coalesce("wider_id", "class_id").alias("class_id"))
     )
     return signed.join(named, "words", "left").select(
         F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id")

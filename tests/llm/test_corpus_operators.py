@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salesflow.llm import near_duplicates
 from salesflow.llm.components import connected_components
 from salesflow.llm.dart_minhash import dart_signatures
 from salesflow.llm.decontamination import contaminated, find_passages
@@ -167,6 +168,32 @@ def test_near_duplicates_fall_in_one_class(docs):
     assert {r.doc_id for r in kept.collect()} == set(expected.values())
 
 
+@pytest.mark.parametrize("block", [512, 20])
+def test_large_families_of_edited_texts_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = random.Random(11)
+    base = prose(rng, 300).split()
+    found = []
+    for _ in range(400):
+        words = list(base)
+        for at in rng.sample(range(300), rng.randint(4, 6)):
+            words[at] = f"x{rng.randrange(10**6)}"
+        found.append(" ".join(words))
+    sets = [{tuple(w[i : i + 5]) for i in range(296)} for w in map(str.split, found)]
+    label = list(range(len(found)))
+    for i in range(len(found)):
+        for j in range(i):
+            shared = len(sets[i] & sets[j])
+            if label[i] != label[j] and shared >= 0.8 * (len(sets[i]) + len(sets[j]) - shared):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    docs = spark.createDataFrame(list(enumerate(found)), "doc_id long, text string")
+    got = dict(near_duplicate_classes(docs).collect())
+    missed = sum(got[k] != c for k, c in enumerate(label))
+    assert 1 < len(set(label)) < len(found)
+    assert missed == 0
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     element = rng.integers(0, 1 << 63, 300).astype(np.uint64)
