@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from salesflow.llm.folding import fold_words
 from salesflow.llm.word_search import PatternSet
+from salesflow.sources.scratch import ROW, numbered_rows
 
 WINDOW = 13
 BLOCK_BYTES = 16 << 20  # benchmark text searched for at a time
@@ -136,10 +137,9 @@ def contaminated(n_hit: Column, n_words: Column) -> Column:
     return (n_hit > 0) & (n_hit * 20 >= n_words)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with all their columns."""
-    found = find_passages(docs, benchmark, key)
-    bad = found.where(contaminated(F.size("hit_words"), F.col("n_words"))).select(
-        F.col(key).alias("bad_key")
-    )
-    return docs.join(bad, docs[key].eqNullSafe(bad["bad_key"]), "left_anti")
+    numbered = numbered_rows(docs)
+    found = find_passages(numbered, benchmark, ROW)
+    bad = found.where(contaminated(F.size("hit_words"), F.col("n_words"))).select(ROW)
+    return numbered.join(bad, ROW, "left_anti").drop(ROW)

@@ -27,7 +27,7 @@ from salesflow.llm.components import connected_components
 from salesflow.llm.dart_minhash import band_keys, dart_signatures
 from salesflow.llm.folding import fold_words
 from salesflow.llm.spans import Spans
-from salesflow.sources.scratch import checkpoint_root
+from salesflow.sources.scratch import ROW, numbered_rows
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -72,7 +72,7 @@ def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        folded = [fold_words((t or "").encode()) for t in batch[1].to_pylist()]
+        folded = [fold_words((t or "").encode()) for t in batch["text"].to_pylist()]
         bands = [np.zeros((0, BANDS), np.uint64)]
         for chunk in _chunks(folded):
             element, count, owner = shingles(chunk)
@@ -82,12 +82,13 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = [hashlib.blake2b(t, digest_size=16).digest() if len(t) > 1 else None for t in folded]
         yield pa.RecordBatch.from_arrays(
             [
-                batch[0],
+                batch["row"],
+                batch["key"],
                 pa.array(words, pa.binary()),
                 pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32), flat),
                 pa.array([len(t) for t in folded], pa.int64()),
             ],
-            ["key", "words", "bands", "bytes"],
+            ["row", "key", "words", "bands", "bytes"],
         )
 
 
@@ -149,11 +150,10 @@ def _class_links(block: pa.Table) -> pa.Table:
         if a != b:
             joined[max(a, b)] = min(a, b)
             links.append((min(a, b), max(a, b)))
-    kind = block.schema.field("class_id").type
-    return pa.table({"a": pa.array([a for a, _ in links], kind), "b": pa.array([b for _, b in links], kind)})
+    return pa.table({k: pa.array([x[i] for x in links], pa.int64()) for i, k in enumerate("ab")})
 
 
-def _links_left(texts: DataFrame, classes: DataFrame, ends: DataFrame, known: DataFrame) -> DataFrame:
+def _links_left(texts: DataFrame, classes: DataFrame, ends: DataFrame, rows: DataFrame) -> DataFrame:
     """Links ``a, b`` between classes whose texts share a bucket and were not compared so far."""
     held = texts.join(classes, "node", "left").select(
         "node", F.coalesce("class_id", "node").alias("class_id"), "bytes", F.explode("bands").alias("bucket")
@@ -205,35 +205,41 @@ def _links_left(texts: DataFrame, classes: DataFrame, ends: DataFrame, known: Da
     met = (
         rest.join(mixed, "bucket")
         .select("bucket", "node", "class_id", own.alias("own"), last.alias("last"))
-        .join(known.select(F.col("key").alias("node"), "text"), "node")
+        .join(rows.select(F.col("row").alias("node"), "text"), "node")
         .select("bucket", "class_id", "text", "own", F.explode(F.sequence(F.lit(0), "last")).alias("other"))
     )
-    kind = texts.schema["node"].dataType.simpleString()
     return (
         met.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "class_id", "text")
         .groupBy("bucket", "i", "j")
-        .applyInArrow(_class_links, f"a {kind}, b {kind}")
+        .applyInArrow(_class_links, "a long, b long")
         .distinct()
         .checkpoint()
     )
 
 
-def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, class_id`` for every row: the smallest key among the documents it is linked to."""
-    checkpoint_root(docs.sparkSession)
-    kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+def _classes_of_rows(numbered: DataFrame, key: str, text: str) -> DataFrame:
+    """``row, key, first_row, class_id`` per row: the row that stands for its class, and its key.
+
+    That is the row with the smallest key; null keys come last.
+    """
+    rows = numbered.select(F.col(ROW).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    kind = rows.schema["key"].dataType.simpleString()
     signed = rows.mapInArrow(
-        _signatures, f"key {kind}, words binary, bands array<long>, bytes long"
+        _signatures, f"row long, key {kind}, words binary, bands array<long>, bytes long"
     ).checkpoint()
     # One row per distinct sequence of words; only these are compared.
     texts = (
         signed.where("words IS NOT NULL")
         .groupBy("words")
-        .agg(F.min("key").alias("node"), F.first("bands").alias("bands"), F.first("bytes").alias("bytes"))
+        .agg(
+            F.min("row").alias("node"),
+            F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "row")).alias("first"),
+            F.first("bands").alias("bands"),
+            F.first("bytes").alias("bytes"),
+        )
         .checkpoint()
     )
-    members = texts.where("node IS NOT NULL").select("node", F.explode("bands").alias("bucket"))
+    members = texts.select("node", F.explode("bands").alias("bucket"))
     ends = (
         members.groupBy("bucket")
         .agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("n"))
@@ -247,32 +253,39 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
         .distinct()
     )
-    known = rows.where("key IS NOT NULL")
     links = (
-        pairs.join(known.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(known.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
+        pairs.join(rows.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(rows.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
         .select("a", "b", "text_a", "text_b")
-        .mapInArrow(_alike, f"a {kind}, b {kind}")
+        .mapInArrow(_alike, "a long, b long")
     )
     classes = connected_components(links)
-    left = _links_left(texts.where("node IS NOT NULL"), classes, ends, known)
-    wider = connected_components(left).toDF("class_id", "wider_id")
+    wider = connected_components(_links_left(texts, classes, ends, rows)).toDF("class_id", "wider_id")
     named = (
         texts.join(classes, "node", "left")
-        .select("words", F.coalesce("class_id", "node").alias("class_id"))
+        .select("words", "first", F.coalesce("class_id", "node").alias("class_id"))
         .join(wider, "class_id", "left")
-        .select("words", F.coalesce("wider_id", "class_id").alias("class_id"))
+        .select("words", "first", F.coalesce("wider_id", "class_id").alias("class"))
     )
-    return signed.join(named, "words", "left").select(
-        F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id")
+    firsts = named.groupBy("class").agg(F.min("first").alias("stands"))
+    named = named.join(firsts, "class").select("words", "stands")
+    alone = F.col("stands").isNull()
+    return signed.select("row", "key", "words").join(named, "words", "left").select(
+        "row",
+        "key",
+        F.when(alone, F.col("row")).otherwise(F.col("stands.row")).alias("first_row"),
+        F.when(alone, F.col("key")).otherwise(F.col("stands.key")).alias("class_id"),
     )
 
 
-def keep_one_per_class(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that stand for their class (smallest key), with all their columns.
+def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key, class_id`` for every row: the smallest key among the documents it is linked to."""
+    classes = _classes_of_rows(numbered_rows(docs.select(key, text)), key, text)
+    return classes.select(F.col("key").alias(key), "class_id")
 
-    Rows with a null key cannot stand for a class and stay only when their text is alone.
-    """
-    classes = near_duplicate_classes(docs, key)
-    gone = classes.where(~F.col(key).eqNullSafe(F.col("class_id"))).select(F.col(key).alias("gone"))
-    return docs.join(gone, docs[key].eqNullSafe(gone["gone"]), "left_anti")
+
+def keep_one_per_class(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """One row of ``docs`` for each class (smallest key, nulls last), with all its columns."""
+    numbered = numbered_rows(docs)
+    kept = _classes_of_rows(numbered, key, "text").where("row = first_row").select(F.col("row").alias(ROW))
+    return numbered.join(kept, ROW, "left_semi").drop(ROW)

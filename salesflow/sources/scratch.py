@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,6 +39,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/salesflow/{label}-{uuid.uuid4().hex}"
 
 
+ROW = "__row"
+
+
+def numbered_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` with a number of its own for each in ``ROW``.
+
+    Written once, since rows evaluated again may come in another order and get other numbers.
+    """
+    folder = new_folder(rows.sparkSession, "numbered-rows")
+    rows.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def new_name(label: str) -> str:
     """A catalog-safe identifier unique to this call."""
     return f"{label}_{uuid.uuid4().hex[:12]}"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesflow.llm import near_duplicates
 from salesflow.llm.components import connected_components
 from salesflow.llm.dart_minhash import dart_signatures
-from salesflow.llm.decontamination import contaminated, find_passages
+from salesflow.llm.decontamination import contaminated, drop_contaminated, find_passages
 from salesflow.llm.folding import fold_words
 from salesflow.llm.licences import scan_licences
 from salesflow.llm.line_dedup import drop_similar_lines
@@ -168,6 +168,18 @@ def test_near_duplicates_fall_in_one_class(docs):
     assert {r.doc_id for r in kept.collect()} == set(expected.values())
 
 
+def test_null_and_shared_keys_drop_only_the_rows_concerned(spark):
+    rng = random.Random(3)
+    a, b, c, d, e = (prose(rng, 60) for _ in range(5))
+    rows = [(1, a), (None, a), (None, b), (2, c), (2, d), (3, e), (3, e), (0, d), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = collections.Counter(map(tuple, keep_one_per_class(docs).collect()))
+    assert kept == collections.Counter([(1, a), (None, b), (2, c), (3, e), (0, d), (None, None)])
+    benchmark = spark.createDataFrame([(1, a), (2, d)], "item_id long, text string")
+    clean = collections.Counter(map(tuple, drop_contaminated(docs, benchmark).collect()))
+    assert clean == collections.Counter(r for r in rows if r[1] not in (a, d))
+
+
 @pytest.mark.parametrize("block", [512, 20])
 def test_large_families_of_edited_texts_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
