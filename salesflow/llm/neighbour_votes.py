@@ -29,18 +29,24 @@ NEIGHBOURS = 15
 _CHUNK = 1 << 20
 
 
-def count_terms(texts: list[bytes]) -> Iterator[np.ndarray]:
-    """Term counts of a few texts at a time: trigrams, then one mark for self-repetition."""
+def count_terms(texts: list[bytes], marks: bool = True) -> Iterator[np.ndarray]:
+    """Term counts of a few texts at a time: trigrams, then one mark for self-repetition.
+
+    Without ``marks`` only the trigrams.
+    """
     start = 0
     size = 0
     for k, t in enumerate(texts):
         size += len(t)
         if size >= _CHUNK or k - start >= 255 or k + 1 == len(texts):
-            yield _count(texts[start : k + 1])
+            chunk = texts[start : k + 1]
+            counts, flat, owner = _trigrams(chunk)
+            yield np.concatenate([counts, _repeats(flat, owner, len(chunk))], axis=1) if marks else counts
             start, size = k + 1, 0
 
 
-def _count(texts: list[bytes]) -> np.ndarray:
+def _trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Trigram counts; the joined texts, two zero bytes after each; and the text of every byte."""
     n = len(texts)
     flat = np.frombuffer(b"\0\0".join(texts) + b"\0\0", np.uint8)
     owner = np.repeat(np.arange(n), [len(t) + 2 for t in texts])
@@ -49,9 +55,12 @@ def _count(texts: list[bytes]) -> np.ndarray:
     real = (flat[:-2] != 0) & (flat[1:-1] != 0) & (flat[2:] != 0)
     place = owner[:-2][real] * TERMS + trigram[real]
     counts = np.bincount(place, minlength=n * TERMS).reshape(n, TERMS).astype(np.float32)
-    # Repetition: of all 24-byte stretches that begin with one of some byte pairs, how many came before.
-    at = np.flatnonzero(trigram[:-22] % 16 == 0) if len(flat) > 24 else np.zeros(0, np.int64)
-    at = at[owner[at] == owner[at + 23]]
+    return counts, flat, owner
+
+
+def _repeats(flat: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """One mark per text: of its 24-byte stretches, at every position, how many came before."""
+    at = np.flatnonzero(owner[:-25] == owner[25:])  # two zero bytes follow the text
     repeats = np.zeros((n, REPEAT_STEPS), np.float32)
     if len(at):
         # The text number in the low bits keeps the texts apart.
@@ -60,7 +69,7 @@ def _count(texts: list[bytes]) -> np.ndarray:
         total = np.bincount(owner[at], minlength=n)
         share = 1 - distinct / np.maximum(total, 1)
         repeats[np.arange(n), (share * (REPEAT_STEPS - 0.01)).astype(int)] = total > 0
-    return np.concatenate([counts, repeats], axis=1)
+    return repeats
 
 
 def _weigh(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
@@ -84,8 +93,8 @@ def _term_rarity(docs: DataFrame, text: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = np.zeros(TERMS, np.int64), 0
         for batch in batches:
-            for counts in count_terms(_bytes(batch[0])):
-                found += (counts[:, :TERMS] > 0).sum(0)
+            for counts in count_terms(_bytes(batch[0]), marks=False):
+                found += (counts > 0).sum(0)
                 n += len(counts)
         yield pa.RecordBatch.from_pydict({"slot": np.arange(TERMS + 1), "n": np.append(found, n)})
 

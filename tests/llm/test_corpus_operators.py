@@ -18,7 +18,7 @@ from salesflow.llm.folding import fold_words
 from salesflow.llm.licences import scan_licences
 from salesflow.llm.line_dedup import drop_similar_lines
 from salesflow.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
-from salesflow.llm.neighbour_votes import score_quality
+from salesflow.llm.neighbour_votes import REPEAT_STEPS, TERMS, count_terms, score_quality
 from salesflow.llm.perspectives import rotate_perspectives
 from salesflow.llm.quality_rules import PROSE, apply_policy, keep_good, rule_ablations, rule_ledger
 from salesflow.llm.repeated_passages import remove_repeated_passages
@@ -242,6 +242,18 @@ def test_similar_lines_match_brute_force(spark):
         assert row.text == (None if texts[row.doc_id] is None else "\n".join(kept))
 
 
+def test_repetition_marks_count_every_stretch():
+    rng = random.Random(6)
+    texts = [(prose(rng, rng.randint(1, 4)) + " ").encode() * rng.randint(1, 30) for _ in range(200)]
+    marks = np.concatenate([counts[:, TERMS:] for counts in count_terms(texts)])
+    for text, mark in zip(texts, marks):
+        parts = [text[i : i + 24] for i in range(len(text) - 23)]
+        expected = np.zeros(REPEAT_STEPS)
+        if parts:
+            expected[int((1 - len(set(parts)) / len(parts)) * (REPEAT_STEPS - 0.01))] = 1
+        assert mark.tolist() == expected.tolist()
+
+
 def test_quality_scores_on_held_out_texts(spark):
     rng = random.Random(4)
     good = [(k, prose(rng, 80), 1) for k in range(0, 400, 2)]
