@@ -1,6 +1,6 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-Lines are sets of words, separated by spaces. Two sets match when their Jaccard similarity reaches a threshold. Words
+Lines are sets of words, separated by ASCII white space. Two sets match when their Jaccard similarity reaches a threshold. Words
 are ordered by rarity, and two sets can only match if they share a word among the first few of
 each (the prefix), so lines are joined on those words alone. Sizes, the word's positions in both sets
 and a few bits that describe each whole set rule out most of the rest, and the remaining pairs are
@@ -25,6 +25,15 @@ from salesflow.sources.scratch import new_folder
 SIMILARITY = 0.8
 RARITY_SLOTS = 1 << 16
 NO_KEY = -(1 << 63)
+SPACE = " \t\n\x0b\f\r"
+
+
+def _trimmed(line: Column | str) -> Column:
+    return F.btrim(line, F.lit(SPACE))
+
+
+def _words(line: Column | str) -> Column:
+    return F.split(_trimmed(line), "[ \\t-\\r]+")
 
 
 def _slot(word_hash: Column) -> Column:
@@ -37,7 +46,7 @@ def _rarity_table(rows: DataFrame) -> bytes:
     The table has the same size for every corpus. Any fixed order of words gives the same
     matches; this one only makes them cheap to find.
     """
-    words = rows.select(F.explode(F.split("text", " ")).alias("w"))
+    words = rows.select(F.explode(_words("text")).alias("w"))
     counts = words.groupBy(_slot(F.xxhash64("w")).alias("slot")).agg(F.count(F.lit(1)).alias("n"))
     table = bytearray(b"\x01" * RARITY_SLOTS)
     for row in counts.collect():
@@ -54,7 +63,7 @@ def _word_set(line: Column, table: bytes) -> Column:
             F.shiftleft(common.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word, 8)), F.lit(0)
         )
 
-    hashes = F.array_distinct(F.transform(F.split(line, " +"), lambda w: F.xxhash64(w)))
+    hashes = F.array_distinct(F.transform(_words(line), lambda w: F.xxhash64(w)))
     return F.sort_array(F.transform(hashes, rank))
 
 
@@ -126,7 +135,7 @@ def _verified(pairs: DataFrame, rows: DataFrame, similarity: float) -> DataFrame
     )
     words = F.transform("wanted", lambda i: F.struct(i.alias("line"), F.get("parts", i).alias("words")))
     sets = found.select("key", F.explode(words).alias("at")).select(
-        "key", "at.line", F.array_distinct(F.split(F.trim("at.words"), " +")).alias("set")
+        "key", "at.line", F.array_distinct(_words("at.words")).alias("set")
     )
     sets = _written(sets, "line-words")
     for t in "ab":
@@ -144,8 +153,8 @@ def drop_similar_lines(
     table = _rarity_table(rows)
     place = F.coalesce("of", F.lit(NO_KEY).cast("long"))
     lines = rows.select(place.alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    sets = lines.where(F.trim("words") != "").select(
-        "key", "line", _word_set(F.trim("words"), table).alias("set")
+    sets = lines.where(_trimmed("words") != "").select(
+        "key", "line", _word_set(F.col("words"), table).alias("set")
     )
     size = F.size("set")
     # Half as long, the words of the prefixes still find every match; pairs are verified anyway.

@@ -242,6 +242,13 @@ def test_similar_lines_match_brute_force(spark):
         assert row.text == (None if texts[row.doc_id] is None else "\n".join(kept))
 
 
+def test_similar_lines_are_split_at_any_white_space(spark):
+    fields = [f"field{k}" for k in range(10)]
+    lines = ["\t".join(fields), "\t".join([*fields[:9], "other"]), "if x :\r", "\tif x :", "\t\r"]
+    got = drop_similar_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).first()
+    assert got.removed_lines == [1, 3]
+
+
 def test_repetition_marks_count_every_stretch():
     rng = random.Random(6)
     texts = [(prose(rng, rng.randint(1, 4)) + " ").encode() * rng.randint(1, 30) for _ in range(200)]
