@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -93,9 +94,16 @@ def find_passages(
     sent out in blocks of bounded size, and each block is one more pass over the texts.
     """
     spark = docs.sparkSession
+    blocks = _item_blocks(benchmark, item, item_text)
+    block, later = next(blocks), next(blocks, None)
+    if later is not None and key != ROW:
+        # The hits of several blocks are put together row by row, whatever the keys are.
+        numbered = numbered_rows(docs.select(key, text))
+        found = find_passages(numbered, benchmark, ROW, text, item, item_text)
+        return numbered.select(ROW, key).join(found, ROW).drop(ROW)
     kind = docs.schema[key].dataType.simpleString()
     result = None
-    for block in _item_blocks(benchmark, item, item_text):
+    for block in chain([block], [] if later is None else [later], blocks):
         windows = spark.sparkContext.broadcast(dict(block))
 
         def search(batches: Iterator[pa.RecordBatch], windows=windows) -> Iterator[pa.RecordBatch]:

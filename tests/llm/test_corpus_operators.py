@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesflow.llm import near_duplicates
+from salesflow.llm import decontamination, near_duplicates
 from salesflow.llm.components import connected_components
 from salesflow.llm.dart_minhash import dart_signatures
 from salesflow.llm.decontamination import contaminated, drop_contaminated, find_passages
@@ -150,6 +150,17 @@ def test_benchmark_hits_match_brute_force(spark, docs, texts):
     assert find_passages(docs, benchmark.limit(0)).where(contaminated(F.size("hit_words"), F.col("n_words"))).count() == 0
 
 
+def test_benchmark_blocks_do_not_merge_rows(spark, monkeypatch):
+    rng = random.Random(9)
+    a, b = prose(rng, 20), prose(rng, 20)
+    docs = spark.createDataFrame([(None, a), (None, b), (1, a), (1, a + " " + b)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, a), (2, b)], "item_id long, text string")
+    whole = sorted(map(repr, find_passages(docs, benchmark).select("doc_id", "n_words", "items").collect()))
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 10)
+    parts = sorted(map(repr, find_passages(docs, benchmark).select("doc_id", "n_words", "items").collect()))
+    assert len(whole) == 4 and parts == whole
+
+
 def test_pattern_search_finds_overlaps_of_any_length():
     rng = random.Random(3)
     text = bytes(rng.choice(b"ab ") for _ in range(20000))
