@@ -17,11 +17,14 @@ from salesflow.llm import (
     line_dedup,
     near_duplicates,
     neighbour_votes,
+    part_codes,
     perspectives,
+    prefix_trie,
     quality_rules,
     repeated_passages,
     source_mix,
     token_files,
+    vector_links,
 )
 from salesflow.sources.scratch import new_folder
 from salesflow.sources.tables import read_table
@@ -111,3 +114,42 @@ def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line of the corpus."""
     return line_dedup.drop_similar_lines(read_table(spark, tables_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as one codebook index per part, with what that loses of it."""
+    coded, books = part_codes.encode_vectors(read_table(spark, tables_dir, "embeddings"))
+    return part_codes.with_label_errors(coded).select(
+        F.col("key").alias("vec_id"),
+        F.lower(F.hex("codes")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(part_codes.codebook_digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def opening_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """How the conversations share their openings, one row per distinct opening."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    digests = prefix_trie.end_digests(ends)
+    return nodes.join(digests, ["depth", "x", "y"], "left").select(
+        F.col("conv").alias("conv_id"),
+        "depth",
+        F.col("parent_conv").alias("parent_conv_id"),
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved").alias("saved_tokens"),
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many others every embedding nearly equals, and the group that it belongs to."""
+    found = vector_links.link_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.select(
+        F.col("key").alias("vec_id"),
+        "n_links",
+        F.col("component").alias("component_id"),
+        F.col("key").eqNullSafe(F.col("component")).alias("kept"),
+    )
