@@ -43,6 +43,10 @@ def _parser() -> argparse.ArgumentParser:
         "--contract", default=",".join(CSV_HEADER_NAMES), help="required header names, comma-separated"
     )
     history = sub.choices["history"]
+    publish.add_argument(
+        "--exact-header", action="store_true",
+        help="take only files whose header equals the contract, instead of binding columns by name",
+    )
     history.add_argument("--run-id", required=True)
     history.add_argument("--limit", type=int, default=None, help="show only the first rows")
     return parser
@@ -55,7 +59,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.command == "publish":
         result = publish_csv_folder(
             spark, args.input, args.contract.split(","), args.output, tables,
-            run_id=args.run_id, on_error=args.on_error,
+            run_id=args.run_id, on_error=args.on_error, by_name=not args.exact_header,
         )
         print(json.dumps({"run_id": result.run_id, "status": result.status,
                           "written_rows": result.written_rows, "failures": result.failures}))

@@ -132,3 +132,43 @@ def parse_records(
         "source_file", "line_no", F.from_csv(F.col("line"), schema, CSV_OPTIONS).alias("r")
     )
     return parsed.select("source_file", "line_no", *[F.col("r")[c].alias(c) for c in columns])
+
+
+def _header_names() -> Column:
+    """Names in a header line, whatever its line end and with or without a byte-order mark."""
+    return F.split(F.regexp_replace("line", "^\ufeff|\r$", ""), ",", -1)
+
+
+def bind_columns(headers: DataFrame, contract: Sequence[str]) -> DataFrame:
+    """Where each file keeps the contract's columns: ``source_file``, ``places`` (0-based field
+    positions in contract order) and the contract names that its header lacks or repeats."""
+    names = F.array(*[F.lit(n) for n in contract])
+    found = headers.select("source_file", _header_names().alias("header"))
+    times = lambda n: F.size(F.filter("header", lambda h: h == n))
+    return found.select(
+        "source_file",
+        F.transform(names, lambda n: F.array_position("header", n).cast("int") - 1).alias("places"),
+        F.array_except(names, "header").alias("missing"),
+        F.filter(names, lambda n: times(n) > 1).alias("repeated"),
+    )
+
+
+def parse_by_name(lines: DataFrame, bound: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Records of the files in ``bound``, each field under the column that its file's header names.
+
+    Columns may come in any order and among others, and lines may end in ``\\r``. Else as
+    ``parse_records``.
+    """
+    widest = bound.agg(F.max(F.array_max("places"))).first()[0]
+    fields = [f"_{i}" for i in range((widest or 0) + 1)]
+    schema = ", ".join(f"{f} STRING" for f in fields)
+    text = F.regexp_replace("line", "\r$", "")
+    parsed = (
+        lines.where((F.col("line_no") > 1) & (text != ""))
+        .join(bound, "source_file")
+        .select("source_file", "line_no", "places", F.from_csv(text, schema, CSV_OPTIONS).alias("r"))
+        .select("source_file", "line_no", "places", F.array(*[F.col("r")[f] for f in fields]).alias("r"))
+    )
+    return parsed.select(
+        "source_file", "line_no", *[F.get("r", F.get("places", F.lit(i))).alias(c) for i, c in enumerate(columns)]
+    )

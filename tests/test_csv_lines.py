@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesflow.operators import csv_lines
 from salesflow.plans import csv_reports as q
-from salesflow.sources.csv_folder import read_csv_lines, scan_csv_folder
+from salesflow.sources.csv_folder import read_csv_files, read_csv_lines, scan_csv_folder
 from tests.oracle import assert_same
 
 
@@ -105,6 +105,39 @@ def test_folder_scan_rejects_bad_headers_and_numbers_lines(spark, scratch):
     assert sorted(r[0] for r in rejected.collect()) == ["2024-01/bom.csv", "2024-02/reordered.csv"]
 
 
+@pytest.mark.parametrize("folder", ["plain", "a b%20+é 5%"])
+@pytest.mark.parametrize("ending", ["", "\n"])
+def test_any_file_name_and_byte_order_marks(spark, scratch, folder, ending):
+    # Made-up files; only two start with a byte-order mark.
+    texts = {"x 5%.csv": "\ufeffA,B\n1,2", "y+z#é.csv": "A,é\n1,ü", "2024-01/p%20q.csv": "\ufeffA", "r.csv": "AB\r\n\r"}
+    for name, text in texts.items():
+        _write(f"{scratch}/{folder}/{name}", text + ending)
+    for uri in ("", "file://"):
+        headers, lines = read_csv_files(spark, f"{uri}{scratch}/{folder}")
+        want = {(f, i): line for f, text in texts.items() for i, line in enumerate(text.split("\n"), 1)}
+        assert {(r[0], r[1]): r[2] for r in lines.collect()} == want
+        assert {(r[0], r[1]): r[2] for r in headers.collect()} == {k: v for k, v in want.items() if k[1] == 1}
+
+
+def test_fields_go_to_the_columns_that_headers_name(spark):
+    # Made-up files: other orders, columns of no interest, a missing and a repeated name.
+    files = {
+        "a": ["B,A", '1,"x, 2"', "", "3", "4,5,6"],
+        "b": ["\ufeffX,A,Y,B\r", 'p,1,q,"2 "\r', ",,,\r", "\r", "p,7\r"],
+        "c": ["A,X", "1,2"],
+        "d": ["A,B,A", "1,2,3"],
+        "e": ["a,B,A "],
+    }
+    lines = spark.createDataFrame([(f, i, t) for f, v in files.items() for i, t in enumerate(v, 1)], "source_file string, line_no int, line string")
+    bound = csv_lines.bind_columns(lines.where("line_no = 1"), ["A", "B"])
+    found = {r["source_file"]: (r["missing"], r["repeated"]) for r in bound.collect()}
+    assert found == {"a": ([], []), "b": ([], []), "c": (["B"], []), "d": ([], ["A"]), "e": (["A"], [])}
+    rows = csv_lines.parse_by_name(lines, bound.where("source_file IN ('a', 'b')"), ["a", "b"])
+    assert sorted(map(tuple, rows.collect()), key=str) == [
+        ("a", 2, "x, 2", "1"), ("a", 4, None, "3"), ("a", 5, "5", "4"), ("b", 2, "1", "2 "), ("b", 3, None, None), ("b", 5, "7", None)
+    ]
+
+
 def test_line_numbers_survive_split_files(spark, scratch):
     n = 20000
     body = "\n".join(["H1,H2"] + [f"{i},v{i}" for i in range(2, n + 1)])
