@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesflow.constants import DATA_COLUMNS, ORDER_TIME_COLUMN, REPORT_MONTH_COLUMN
 from salesflow.operators.transforms import cleanse
 from salesflow.plans.csv_reports import contract_names
+from salesflow.plans.file_versions import VersionedTable, apply_files
 from salesflow.plans.publish import PublishFailed, publish_orders, run_audit_rows
 from salesflow.plans.duckdb_sql import DATA, order_time_sql, report_month_sql
 from salesflow.sources import scratch
@@ -43,6 +44,15 @@ def orders_publish_fail_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def resent_files_republish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the landed files, then replace those that were sent again; returns the table."""
+    contract, tables = contract_names(spark, tables_dir), fresh_audit_tables(spark)
+    table = VersionedTable(scratch.new_folder(spark, "published"), scratch.new_folder(spark, "file-index"))
+    for name in ("order_csv_lines", "resent_csv_lines"):
+        apply_files(spark, read_table(spark, tables_dir, name), contract, table, tables)
+    return read_published(spark, table.published, published_schema(ntz=False), missing_ok=True)
+
+
 def orders_publish_audit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit rows one fail-fast publish over the order rows writes to both logs."""
     source = read_table(spark, tables_dir, "order_rows").select(*DATA_COLUMNS)
