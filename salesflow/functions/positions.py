@@ -106,3 +106,73 @@ def with_group_position(
     return joined.withColumn(
         name, F.col("__pos_global") - F.col(_START) + F.lit(1)
     ).drop("__pos_global", _START)
+
+
+def with_running_total(
+    df: DataFrame, order: str, value: str, name: str, following: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over all rows up to this one, and ``following`` = ``order`` of
+    the next row (NULL in the last one), when ``df`` is sorted by ``order``.
+
+    ``order`` must differ from row to row. Each range of it is summed in a task of its own; what
+    comes before and after a range is found from one row per range.
+    """
+    checkpoint_root(df.sparkSession)
+    placed = (
+        df.repartitionByRange(_partitions(df, num_partitions), order)
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint()
+    )
+    ranges = Window.orderBy(_PID)
+    offsets = (
+        placed.groupBy(_PID)
+        .agg(F.sum(value).alias(_COUNT), F.min(order).alias(_START))
+        .select(
+            _PID,
+            F.coalesce(F.sum(_COUNT).over(ranges.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(_OFFSET),
+            F.lead(_START).over(ranges).alias(_START),
+        )
+    )
+    inside = Window.partitionBy(_PID).orderBy(order)
+    summed = placed.select(
+        "*",
+        F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0)).alias(_COUNT),
+        F.lead(order).over(inside).alias(_IDX),
+    )
+    return (
+        summed.join(F.broadcast(offsets), _PID)
+        .withColumn(name, F.col(_OFFSET) + F.col(_COUNT))
+        .withColumn(following, F.coalesce(_IDX, _START))
+        .drop(_PID, _COUNT, _IDX, _OFFSET, _START)
+    )
+
+
+def with_previous_row(
+    df: DataFrame, groups: Sequence[str], order: str, name: str = "previous", num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``name``, the row before this one in its group when sorted by ``order``, as a struct;
+    NULL in a group's first row.
+
+    ``groups`` and ``order`` together must differ from row to row. A large group is spread over many
+    ranges; the last row of each range is passed on to the next one.
+    """
+    checkpoint_root(df.sparkSession)
+    keys = [*groups, order]
+    row = F.struct(*keys, *[c for c in df.columns if c not in keys])
+    placed = (
+        df.repartitionByRange(_partitions(df, num_partitions), *keys)
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint()
+    )
+    passed_on = (
+        placed.groupBy(_PID)
+        .agg(F.max_by(row, F.struct(*keys)).alias(_OFFSET))
+        .select(_PID, F.lag(_OFFSET).over(Window.orderBy(_PID)).alias(_OFFSET))
+    )
+    inside = Window.partitionBy(_PID).orderBy(*keys)
+    before = placed.withColumn(name, F.lag(row).over(inside)).join(F.broadcast(passed_on), _PID)
+    found = F.coalesce(name, _OFFSET)
+    same = F.lit(True)
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(found[g])
+    return before.withColumn(name, F.when(same, found)).drop(_PID, _OFFSET)

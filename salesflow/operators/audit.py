@@ -8,13 +8,17 @@ of ``salesflow.functions.dates`` before any comparison.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.constants import MSG_DUPLICATES, MSG_NULL_COLUMNS, STEP_LOAD, STEP_WRITE
 from salesflow.functions.dates import error_log_time, process_log_time, seconds_between
 from salesflow.functions.fingerprints import json_sha256
-from salesflow.functions.positions import with_global_position, with_group_position
+from salesflow.functions.positions import (
+    with_global_position,
+    with_group_position,
+    with_running_total,
+)
 
 PROCESS_COLUMNS = (
     "uuid",
@@ -222,31 +226,63 @@ def run_outcomes(process_log: DataFrame, error_log: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_runs(process_log: DataFrame, slot_seconds: int = 3600) -> DataFrame:
-    """Pairs of runs that ran at the same time, the one that started first on the left.
-
-    ``stale_output`` tells whether the first run still wrote its output after the second had.
-    Runs meet in time slots: the first run is in every slot it touches, the second only in the one
-    it starts in, so each pair is found once and only runs of the same time are compared.
-    """
+def run_times(process_log: DataFrame) -> DataFrame:
+    """Each run's ``start`` and ``end``, and when it last ``written`` its output."""
     written = F.when(F.col("sub_process_name") == STEP_WRITE, process_log_time("ts_end"))
-    runs = process_log.groupBy("uuid").agg(
+    return process_log.groupBy("uuid").agg(
         F.min(process_log_time("ts_start")).alias("start"),
         F.max(process_log_time("ts_end")).alias("end"),
         F.max(written).alias("written"),
     )
 
-    def slot(time: str):
-        return F.floor(F.unix_seconds(F.col(time).cast("timestamp")) / slot_seconds)
 
-    slots = F.explode(F.sequence(slot("start"), F.greatest(slot("start"), slot("end"))))
-    a = runs.where("end IS NOT NULL").withColumn("slot", slots).alias("a")
-    b = runs.withColumn("slot", slot("start")).alias("b")
+def active_runs_over_time(process_log: DataFrame) -> DataFrame:
+    """How many runs were active at each time: periods as long as the number stays the same.
+
+    A run is two events, whatever its length: it adds one at its start and takes one away at its
+    end. Events of one time are summed first, and times that change nothing are left out.
+    """
+    runs = run_times(process_log).where("start < end")
+    events = runs.select(F.col("start").alias("period_start"), F.lit(1).alias("change")).unionAll(
+        runs.select("end", F.lit(-1))
+    )
+    changes = events.groupBy("period_start").agg(F.sum("change").alias("change")).where("change <> 0")
+    return (
+        with_running_total(changes, "period_start", "change", "active_runs", "period_end")
+        .where("period_end IS NOT NULL")
+        .select("period_start", "period_end", "active_runs")
+    )
+
+
+def overlapping_runs(process_log: DataFrame, starts_per_bin: int = 256) -> DataFrame:
+    """Pairs of runs that ran at the same time, the one that started first on the left.
+
+    ``stale_output`` tells whether the first run still wrote its output after the second had.
+    Time is cut into bins with about the same number of starts. The first run is in every bin that it
+    touches, the second only in the one it starts in, so each pair is found once. A run overlaps
+    with all runs that start in the bins between its own first and last, so copying it to those costs
+    little beside the pairs themselves, however long it lasts.
+    """
+    runs = run_times(process_log).where("start IS NOT NULL")
+    times = runs.select(F.col("start").alias("time"), F.lit(1).alias("starts")).unionAll(runs.select("end", F.lit(0)))
+    times = times.where("time IS NOT NULL").groupBy("time").agg(F.sum("starts").alias("starts"))
+    counted = with_running_total(times, "time", "starts", "so_far", "next")
+    before = F.col("so_far") - F.col("starts")
+
+    def bin_of(number: Column) -> Column:
+        return F.floor(number / starts_per_bin)
+
+    first_bin = counted.select(F.col("time").alias("start"), bin_of(before).alias("bin"))
+    last_bin = counted.select(F.col("time").alias("end"), bin_of(F.greatest(before - 1, F.lit(0))).alias("last_bin"))
+    b = runs.join(first_bin, "start")
+    bins = F.explode(F.sequence("bin", F.greatest("bin", "last_bin")))
+    a = b.join(last_bin, "end").withColumn("bin", bins).alias("a")
+    b = b.alias("b")
     first = (F.col("a.start") < F.col("b.start")) | (
         (F.col("a.start") == F.col("b.start")) & (F.col("a.uuid") < F.col("b.uuid"))
     )
     together = (F.col("a.start") < F.col("b.end")) & (F.col("b.start") < F.col("a.end"))
-    return a.join(b, (F.col("a.slot") == F.col("b.slot")) & first & together).select(
+    return a.join(b, (F.col("a.bin") == F.col("b.bin")) & first & together).select(
         F.col("a.uuid").alias("first_uuid"),
         F.col("b.uuid").alias("second_uuid"),
         seconds_between(F.col("b.start"), F.least("a.end", "b.end")).alias("overlap_seconds"),
@@ -388,3 +424,28 @@ def error_message_counts(error_log: DataFrame) -> DataFrame:
             F.countDistinct("uuid").cast("bigint").alias("runs"),
         )
     )
+
+
+def error_message_templates(error_log: DataFrame) -> DataFrame:
+    """Error messages that differ only in numbers, paths, white space or stack trace, as one row.
+
+    The template is a message's first line with every word that holds a digit or a slash replaced by
+    ``<*>``. Long stack traces stay out of the grouping: rows are compared by a digest.
+    """
+    first_line = F.regexp_extract("error_message", r"^[^\r\n]*", 0)
+    words = F.filter(F.split(first_line, r"\s+"), lambda w: w != "")
+    template = F.array_join(F.transform(words, lambda w: F.when(w.rlike(r"[0-9/\\]"), "<*>").otherwise(w)), " ")
+    rows = error_log.select(
+        template.alias("template"), "uuid", error_log_time("timestamp").alias("time"), json_sha256(ERROR_COLUMNS).alias("row")
+    )
+    per_run = (
+        rows.distinct()
+        .groupBy("template", "uuid")
+        .agg(F.count(F.lit(1)).alias("messages"), F.min("time").alias("first_seen"), F.max("time").alias("last_seen"))
+    )
+    return per_run.groupBy("template").agg(
+        F.sum("messages").alias("messages"),
+        F.count("uuid").alias("runs"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.constants import MSG_MISSING_COLUMNS
+from salesflow.functions.dates import parse_order_time
 
 # A quoted field at the start of a field: it runs to its closing quote, '""' being a
 # literal quote; without a closing quote it runs to the end of the line.
@@ -172,3 +173,26 @@ def parse_by_name(lines: DataFrame, bound: DataFrame, columns: Sequence[str]) ->
     return parsed.select(
         "source_file", "line_no", *[F.get("r", F.get("places", F.lit(i))).alias(c) for i, c in enumerate(columns)]
     )
+
+
+def lines_set_aside(
+    lines: DataFrame, contract: Sequence[str], date_name: str, file: Sequence[str] = ("source_file",)
+) -> DataFrame:
+    """The lines that an ingest run cannot use, unchanged, each with the first ``reason`` that applies.
+
+    ``rejected file``: the file's header differs from ``contract`` (all its lines); ``malformed line``:
+    another number of fields than the contract has; ``bad date``: the field of ``date_name`` is
+    neither empty nor a valid order time. ``file`` names the columns that tell files apart.
+    """
+    names = F.array(*[F.lit(n) for n in contract])
+    headers = lines.where("line_no = 1").select(*file, (F.split("line", ",", -1) == names).alias("accepted"))
+    schema = ", ".join(f"_{i} STRING" for i in range(len(contract)))
+    date = F.from_csv("line", schema, CSV_OPTIONS)[f"_{list(contract).index(date_name)}"]
+    reason = (
+        F.when(~F.coalesce("accepted", F.lit(False)), "rejected file")
+        .when((F.col("line_no") == 1) | (F.col("line") == ""), None)
+        .when(field_count(F.col("line")) != len(contract), "malformed line")
+        .when(date.isNotNull() & parse_order_time(date, ntz=True).isNull(), "bad date")
+    )
+    judged = lines.join(headers, list(file), "left").withColumn("reason", reason)
+    return judged.where("reason IS NOT NULL").select(*file, "line_no", "line", "reason")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from salesflow.constants import DATA_COLUMNS, ORDER_TIME_COLUMN, REPORT_MONTH_COLUMN
 from salesflow.functions.dates import parse_order_time, report_month
-from salesflow.functions.values import is_plain_price, is_plain_quantity
+from salesflow.functions.positions import with_previous_row
+from salesflow.functions.values import exact_total, is_plain_price, is_plain_quantity
 from salesflow.operators.transforms import cleanse
 
 
@@ -27,19 +28,18 @@ def monthly_revenue(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> Dat
 
     A line is valid when its quantity is a whole number of at least 1 written with digits
     only and its price is digits with at most two decimals. Lines without a month are left
-    out. Revenue is summed in DECIMAL, so no cent is lost to floating point.
+    out. Revenue is summed in DECIMAL, so no cent is lost to floating point. A total that does not
+    fit its column is NULL.
     """
     lines = cleanse(df, columns, ntz=True).where(F.col(REPORT_MONTH_COLUMN).isNotNull())
     valid = is_plain_quantity(F.col("quantity_ordered")) & is_plain_price(F.col("price_each"))
     valid = F.coalesce(valid, F.lit(False))
-    qty = F.col("quantity_ordered").try_cast("decimal(20,0)")
-    price = F.col("price_each").try_cast("decimal(22,2)")
+    qty = F.col("quantity_ordered").try_cast("decimal(38,0)")
+    price = F.col("price_each").try_cast("decimal(38,2)")
     return lines.groupBy(REPORT_MONTH_COLUMN).agg(
         F.count_if(valid).cast("bigint").alias("lines"),
-        F.coalesce(F.sum(F.when(valid, qty)), F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce(F.sum(F.when(valid, qty * price)), F.lit(0))
-        .cast("decimal(24,2)")
-        .alias("revenue"),
+        exact_total(valid, qty, "bigint").alias("units"),
+        exact_total(valid, F.try_multiply(qty, price), "decimal(24,2)").alias("revenue"),
         F.count_if(~valid).cast("bigint").alias("invalid_lines"),
     )
 
@@ -49,15 +49,15 @@ def order_totals(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFr
 
     ``consistent`` is false when an order's lines hold two different order times or addresses,
     which points to a reused order number or a changed resend. Repeated header lines and lines
-    without an order number are left out.
+    without an order number are left out. A total that does not fit its column is NULL.
     """
     lines = cleanse(df, columns, ntz=True).where(
         F.col("order_id").isNotNull() & (F.col("order_id") != "Order ID")
     )
     valid = is_plain_quantity(F.col("quantity_ordered")) & is_plain_price(F.col("price_each"))
     valid = F.coalesce(valid, F.lit(False))
-    qty = F.col("quantity_ordered").try_cast("decimal(20,0)")
-    price = F.col("price_each").try_cast("decimal(22,2)")
+    qty = F.col("quantity_ordered").try_cast("decimal(38,0)")
+    price = F.col("price_each").try_cast("decimal(38,2)")
 
     def one_value(name: str) -> Column:
         return F.min(name).eqNullSafe(F.max(name))
@@ -66,8 +66,8 @@ def order_totals(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFr
         F.count(F.lit(1)).alias("lines"),
         F.count_if(~valid).alias("invalid_lines"),
         F.min(ORDER_TIME_COLUMN).cast("timestamp").alias("ordered_at"),
-        F.coalesce(F.sum(F.when(valid, qty)), F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce(F.sum(F.when(valid, qty * price)), F.lit(0)).cast("decimal(24,2)").alias("revenue"),
+        exact_total(valid, qty, "bigint").alias("units"),
+        exact_total(valid, F.try_multiply(qty, price), "decimal(24,2)").alias("revenue"),
         (one_value(ORDER_TIME_COLUMN) & one_value("purchase_address")).alias("consistent"),
     )
 
@@ -114,21 +114,23 @@ def top_products_by_month(
 
     Units are summed per (month, product) first, so the ranking window sees one row per
     product and month; the ``rank <= top`` filter lets Spark keep only the leaders of each
-    map partition before that window's shuffle.
+    map partition before that window's shuffle. Units too many for their column are NULL, and rank
+    first.
     """
     lines = cleanse(df, columns, ntz=True).where(
         F.col(REPORT_MONTH_COLUMN).isNotNull()
         & F.col("product").isNotNull()
         & F.coalesce(is_plain_quantity(F.col("quantity_ordered")), F.lit(False))
     )
+    quantity = F.col("quantity_ordered").try_cast("decimal(38,0)")
     units = lines.groupBy(REPORT_MONTH_COLUMN, "product").agg(
-        F.sum(F.col("quantity_ordered").try_cast("decimal(20,0)")).cast("bigint").alias("units")
+        exact_total(F.lit(True), quantity, "decimal(38,0)").alias("units")
     )
-    w = Window.partitionBy(REPORT_MONTH_COLUMN).orderBy(F.desc("units"), F.asc("product"))
+    w = Window.partitionBy(REPORT_MONTH_COLUMN).orderBy(F.desc_nulls_first("units"), F.asc("product"))
     return (
         units.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= top)
-        .select(REPORT_MONTH_COLUMN, F.col("rank").cast("int"), "product", "units")
+        .select(REPORT_MONTH_COLUMN, F.col("rank").cast("int"), "product", F.col("units").try_cast("bigint"))
     )
 
 
@@ -189,3 +191,69 @@ def late_order_rows(
         "first_arrival",
         (lag_micros / F.lit(3_600_000_000.0)).alias("lag_hours"),
     )
+
+
+# Amounts that reports can add up exactly: quantities and prices of at most nine digits.
+_QUANTITY = r"^[0-9]{1,9}\z"
+_PRICE = r"^[0-9]{1,9}(\.[0-9]{1,2})?\z"
+
+
+def countable_lines(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
+    """Distinct order lines with a usable quantity and price, as ``units`` and ``revenue``."""
+    units = F.when(F.col("quantity_ordered").rlike(_QUANTITY), F.col("quantity_ordered").try_cast("bigint"))
+    price = F.when(F.col("price_each").rlike(_PRICE), F.col("price_each").try_cast("decimal(11,2)"))
+    lines = cleanse(df, columns, ntz=True)
+    return lines.select(
+        "*", units.alias("units"), (units.cast("decimal(9,0)") * price).cast("decimal(22,2)").alias("revenue")
+    ).where("units >= 1 AND revenue IS NOT NULL")
+
+
+def sales_by_month_state_product(df: DataFrame) -> DataFrame:
+    """Orders, units and revenue by month, state and product, with subtotals in the same table.
+
+    ``level`` names the columns that a row is grouped by, which tells a subtotal from a group of
+    lines without a month, state or product. Lines are summed per order first, so the subtotals are
+    computed from those sums and not from the lines again.
+    """
+    state = F.regexp_extract("purchase_address", ", ([A-Z]{2}) [0-9]{5}", 1)
+    per_order = (
+        countable_lines(df)
+        .groupBy(REPORT_MONTH_COLUMN, F.when(state != "", state).alias("state"), "product", "order_id")
+        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    )
+    month, by_state, product = (F.col(c) for c in (REPORT_MONTH_COLUMN, "state", "product"))
+    levels = [[month, by_state, product], [month, by_state], [month], []]
+    level = F.element_at(
+        F.create_map(*[F.lit(x) for pair in ((0, "product"), (1, "state"), (3, "month"), (7, "total")) for x in pair]),
+        F.grouping_id().cast("int"),
+    )
+    found = per_order.groupingSets(levels, month, by_state, product).agg(
+        level.alias("level"),
+        F.countDistinct("order_id").alias("orders"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+    )
+    return found.where("units IS NOT NULL").select("level", REPORT_MONTH_COLUMN, "state", "product", "orders", "units", "revenue")
+
+
+def product_price_changes(df: DataFrame) -> DataFrame:
+    """When each product's price changed, from what to what.
+
+    A product's price at a minute is its lowest one then. Each minute with sales is compared with the
+    product's last earlier one; a product that holds much of the table is spread over many tasks.
+    """
+    price = F.when(F.col("price_each").rlike(_PRICE), F.col("price_each").try_cast("decimal(11,2)"))
+    prices = (
+        df.select("product", parse_order_time("order_date", ntz=True).alias("changed_at"), price.alias("new_price"))
+        .dropna()
+        .groupBy("product", "changed_at")
+        .agg(F.min("new_price").alias("new_price"))
+    )
+    return (
+        with_previous_row(prices, ["product"], "changed_at")
+        .where("new_price <> previous.new_price")
+        .select(
+            "product", "changed_at", F.col("previous.changed_at").alias("previous_sale_at"),
+            F.col("previous.new_price").alias("old_price"), "new_price",
+        )
+    )

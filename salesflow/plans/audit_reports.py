@@ -7,6 +7,7 @@ constants state the same results in DuckDB SQL; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.operators import audit
 from salesflow.plans.duckdb_sql import audit_time_sql
@@ -205,3 +206,35 @@ SELECT sub_process_name, regexp_replace(split_part(error_message, ':', 1), '^\\s
        count(*)::BIGINT AS error_rows, count(DISTINCT uuid)::BIGINT AS runs
 FROM (SELECT DISTINCT * FROM error_log) GROUP BY 1, 2
 """
+
+
+def active_runs_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many ingest runs were active at each time."""
+    found = audit.active_runs_over_time(_process(spark, tables_dir))
+    return found.select(F.col("period_start").cast("timestamp"), F.col("period_end").cast("timestamp"), "active_runs")
+
+
+ACTIVE_RUNS_OVER_TIME_SQL = f"""
+WITH r AS (SELECT min({_PT}) AS s, max({_PE}) AS e FROM process_log GROUP BY uuid),
+     v AS (SELECT s AS t, 1 AS d FROM r WHERE s < e UNION ALL SELECT e, -1 FROM r WHERE s < e),
+     c AS (SELECT t, sum(d) AS d FROM v GROUP BY t HAVING sum(d) <> 0),
+     p AS (SELECT t AS period_start, lead(t) OVER (ORDER BY t) AS period_end, (sum(d) OVER (ORDER BY t))::BIGINT AS active_runs
+           FROM c)
+SELECT * FROM p WHERE period_end IS NOT NULL
+"""
+
+
+def error_message_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recurring faults: error messages grouped by what stays the same in them."""
+    found = audit.error_message_templates(_errors(spark, tables_dir))
+    return found.select("template", "messages", "runs", *[F.col(c).cast("timestamp") for c in ("first_seen", "last_seen")])
+
+
+ERROR_MESSAGE_TEMPLATES_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM error_log),
+w AS (SELECT *, list_filter(string_split_regex(regexp_extract(error_message, '^[^\\r\\n]*'), '\\s+'), lambda x: x <> '') AS words FROM m)
+SELECT array_to_string(list_transform(words, lambda x: CASE WHEN regexp_matches(x, '[0-9/\\\\]') THEN '<*>' ELSE x END), ' ') AS template,
+       count(*) AS messages, count(DISTINCT uuid) AS runs,
+       min({audit_time_sql("timestamp", "T")}) AS first_seen, max({audit_time_sql("timestamp", "T")}) AS last_seen
+FROM w GROUP BY 1
+"""

@@ -16,7 +16,7 @@ from salesflow.operators import csv_lines
 from salesflow.plans.csv_ingest import log_missing_columns
 from salesflow.sources import scratch
 from salesflow.sources.audit_tables import fresh_audit_tables
-from salesflow.sources.quarantine import quarantine
+from salesflow.sources.quarantine import quarantine, quarantine_runs
 from salesflow.sources.tables import read_table
 
 
@@ -104,3 +104,19 @@ WITH c AS (SELECT list(column_name ORDER BY position) AS names FROM column_contr
 SELECT source_file, line AS header_line FROM order_csv_lines, c
 WHERE line_no = 1 AND string_split(line, ',') <> c.names
 """
+
+
+def quarantined_rows_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line that a run set aside, with the run and the reason, to replay it after a fix.
+
+    Each file version is judged once and then handed to the runs that read it. The lines are kept in a
+    quarantine table with a folder per run.
+    """
+    version = ["source_file", "attempt"]
+    lines = _lines(spark, tables_dir).withColumn("attempt", F.lit(1)).unionByName(
+        read_table(spark, tables_dir, "resent_csv_lines").withColumn("attempt", F.lit(2))
+    )
+    aside = csv_lines.lines_set_aside(lines, contract_names(spark, tables_dir), "Order Date", version)
+    loads = read_table(spark, tables_dir, "file_loads").select("uuid", *version).distinct()
+    stored = quarantine_runs(loads.join(aside, version), scratch.new_folder(spark, "quarantine"))
+    return stored.select("uuid", "source_file", F.col("attempt").cast("int"), "line_no", "line", "reason")

@@ -476,3 +476,40 @@ FROM h a JOIN h b ON a.order_id = b.order_id AND a.product < b.product
 JOIN n na ON na.product = a.product JOIN n nb ON nb.product = b.product
 GROUP BY a.product, b.product
 """
+
+
+def sales_by_month_state_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by month, state and product, with subtotals."""
+    return sales.sales_by_month_state_product(_orders(spark, tables_dir))
+
+
+_COUNTABLE = f"""SELECT DISTINCT {DATA}, {report_month_sql()} AS report_month, quantity_ordered::BIGINT AS units,
+  (quantity_ordered::BIGINT * price_each::DECIMAL(11,2))::DECIMAL(38,2) AS revenue
+FROM order_rows WHERE CASE WHEN regexp_full_match(quantity_ordered, '[0-9]{{1,9}}')
+  AND regexp_full_match(price_each, '[0-9]{{1,9}}(\\.[0-9]{{1,2}})?') THEN quantity_ordered::BIGINT >= 1 END"""
+
+SALES_BY_MONTH_STATE_PRODUCT_SQL = f"""
+WITH l AS ({_COUNTABLE}),
+s AS (SELECT *, nullif(regexp_extract(purchase_address, ', ([A-Z]{{2}}) [0-9]{{5}}', 1), '') AS state FROM l)
+SELECT CASE grouping(report_month, state, product) WHEN 0 THEN 'product' WHEN 1 THEN 'state' WHEN 3 THEN 'month' ELSE 'total' END AS level,
+       report_month, state, product, count(DISTINCT order_id) AS orders, sum(units)::BIGINT AS units,
+       sum(revenue)::DECIMAL(38,2) AS revenue
+FROM s GROUP BY GROUPING SETS ((report_month, state, product), (report_month, state), (report_month), ())
+"""
+
+
+def product_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each product's price changed, from what to what."""
+    found = sales.product_price_changes(_orders(spark, tables_dir))
+    return found.withColumns({c: F.col(c).cast("timestamp") for c in ("changed_at", "previous_sale_at")})
+
+
+PRODUCT_PRICE_CHANGES_SQL = f"""
+WITH s AS (SELECT product, {order_time_sql()} AS t,
+                  CASE WHEN regexp_full_match(price_each, '[0-9]{{1,9}}(\\.[0-9]{{1,2}})?') THEN price_each::DECIMAL(11,2) END AS p
+           FROM order_rows),
+m AS (SELECT product, t, min(p) AS p FROM s WHERE product IS NOT NULL AND t IS NOT NULL AND p IS NOT NULL GROUP BY ALL),
+w AS (SELECT product, t AS changed_at, lag(t) OVER o AS previous_sale_at, lag(p) OVER o AS old_price, p AS new_price
+      FROM m WINDOW o AS (PARTITION BY product ORDER BY t))
+SELECT * FROM w WHERE old_price <> new_price
+"""

@@ -24,6 +24,19 @@ def quarantine(df: DataFrame, path: str, run_id: str) -> DataFrame:
     return read_quarantine(df.sparkSession, path, run_id, df.schema)
 
 
+def quarantine_runs(df: DataFrame, path: str) -> DataFrame:
+    """Write rows of many runs, told apart by their ``uuid``, to the quarantine at ``path``; returns
+    what it holds of them. Runs written again are replaced."""
+    (
+        df.hint("rebalance", "uuid")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("uuid")
+        .parquet(path)
+    )
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_quarantine(
     spark: SparkSession, path: str, run_id: str, schema: T.StructType
 ) -> DataFrame:

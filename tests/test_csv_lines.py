@@ -1,4 +1,7 @@
+import csv
+import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -209,3 +212,41 @@ def test_ingest_lands_rows_once_and_audits_the_load(spark, scratch):
     load = spark.table(tables.process_table).first()
     assert (load["sub_process_name"], load["record_insert"], load["column_length"]) == ("load csv from source", 2, 3)
     assert [r["table_destination"] for r in spark.table(tables.error_table).collect()] == ["bad.csv"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantined_rows_by_run_match_plain_python(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    contract = q.contract_names(spark, tables)
+    versions = {}
+    for attempt, name in ((1, "order_csv_lines"), (2, "resent_csv_lines")):
+        for r in spark.read.parquet(f"{tables}/{name}.parquet").collect():
+            versions.setdefault((r["source_file"], attempt), []).append((r["line_no"], r["line"]))
+
+    def reason(accepted, number, line):
+        if not accepted:
+            return "rejected file"
+        if number == 1 or line == "":
+            return None
+        if rfc4180_field_count(line) != len(contract):
+            return "malformed line"
+        date = next(csv.reader([line], strict=False))[4]
+        if date == "":
+            return None
+        fits = re.fullmatch("[0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}", date)
+        try:
+            fits = fits and dt.datetime.strptime("20" + date[6:8] + date[:6] + date[8:], "%Y%m/%d/ %H:%M")
+        except ValueError:
+            fits = None
+        return None if fits else "bad date"
+
+    want = set()
+    for r in spark.read.parquet(f"{tables}/file_loads.parquet").collect():
+        lines = versions.get((r["source_file"], r["attempt"]), [])
+        accepted = (1, ",".join(contract)) in lines
+        for number, line in lines:
+            why = reason(accepted, number, line)
+            if why:
+                want.add((r["uuid"], r["source_file"], r["attempt"], number, line, why))
+    got = [tuple(r) for r in q.quarantined_rows_by_run(spark, tables).collect()]
+    assert len(got) == len(set(got)) and set(got) == want and {w[-1] for w in want} == {"rejected file", "malformed line", "bad date"}

@@ -1,5 +1,7 @@
 import pytest
 
+from salesflow.functions.positions import with_previous_row
+from salesflow.operators import sales
 from salesflow.plans import order_reports as q
 from tests.oracle import assert_same
 
@@ -30,6 +32,8 @@ CASES = [
     ("late_order_rows", q.late_order_rows, q.LATE_ORDER_ROWS_SQL),
     ("monthly_revenue", q.monthly_revenue, q.MONTHLY_REVENUE_SQL),
     ("top_products_by_month", q.top_products_by_month, q.TOP_PRODUCTS_BY_MONTH_SQL),
+    ("sales_by_month_state_product", q.sales_by_month_state_product, q.SALES_BY_MONTH_STATE_PRODUCT_SQL),
+    ("product_price_changes", q.product_price_changes, q.PRODUCT_PRICE_CHANGES_SQL),
     ("invalid_number_values", q.invalid_number_values, q.INVALID_NUMBER_VALUES_SQL),
 ]
 
@@ -39,3 +43,45 @@ CASES = [
 def test_matches_duckdb_sql(spark, data_root, folder, name, query, sql):
     tables = f"{data_root}/{folder}"
     assert_same(query(spark, tables), tables, sql)
+
+
+ROW = "order_id string, product string, quantity_ordered string, price_each string, order_date string, purchase_address string"
+
+
+def test_absurd_quantities_leave_other_totals_alone(spark):
+    # Made-up lines; three quantities are too long for a sum of whole numbers.
+    lines = [(str(i), p, n, "2.50", f"0{m}/05/24 10:00", "Here") for i, (p, n, m) in enumerate(
+        [("Cup", "3", 1), ("Cup", "4", 1), ("Pen", "9" * 20, 2), ("Cup", "5", 2), ("Pen", "9" * 30, 3), ("Pen", "9" * 45, 4)]
+    )]
+    df = spark.createDataFrame(lines, ROW)
+    months = {r["report_month"][-1]: (r["lines"], r["units"], r["invalid_lines"]) for r in sales.monthly_revenue(df).collect()}
+    assert months == {"1": (2, 7, 0), "2": (2, None, 0), "3": (1, None, 0), "4": (1, None, 0)}
+    orders = {r["order_id"]: (r["units"], r["invalid_lines"]) for r in sales.order_totals(df).collect()}
+    assert orders == {"0": (3, 0), "1": (4, 0), "2": (None, 0), "3": (5, 0), "4": (None, 0), "5": (None, 0)}
+    top = sorted((r["report_month"][-1], r["rank"], r["product"], r["units"]) for r in sales.top_products_by_month(df).collect())
+    assert top == [("1", 1, "Cup", 7), ("2", 1, "Pen", None), ("2", 2, "Cup", 5), ("3", 1, "Pen", None), ("4", 1, "Pen", None)]
+
+
+def test_subtotals_differ_from_lines_without_a_value(spark):
+    # Made-up lines, one without month, state and product.
+    df = spark.createDataFrame(
+        [("1", "Cup", "2", "1.00", "01/05/24 10:00", "1 Main St, Town, TX 75001"), ("1", None, "3", "1", None, None)], ROW
+    )
+    got = {tuple(r)[:4]: tuple(r)[4:6] for r in sales.sales_by_month_state_product(df).collect()}
+    assert got == {
+        ("product", "2024-01", "TX", "Cup"): (1, 2), ("product", None, None, None): (1, 3),
+        ("state", "2024-01", "TX", None): (1, 2), ("state", None, None, None): (1, 3),
+        ("month", "2024-01", None, None): (1, 2), ("month", None, None, None): (1, 3),
+        ("total", None, None, None): (1, 5),
+    }
+
+
+def test_previous_rows_pass_from_one_range_to_the_next(spark):
+    rows = [("hot" if i % 3 else "", i, i * i) for i in range(3000)] + [(None, 5, 1), (None, 9, 2)]
+    df = spark.createDataFrame(rows, "g string, t int, v int").repartition(5)
+    want, last = {}, {}
+    for g, t, v in sorted(rows, key=lambda r: (str(r[0]), r[1])):
+        want[g, t] = last.get(g)
+        last[g] = (t, v)
+    found = with_previous_row(df, ["g"], "t", num_partitions=40).collect()
+    assert {(r["g"], r["t"]): r["previous"] and tuple(r["previous"][1:]) for r in found} == want
