@@ -17,6 +17,7 @@ from salesflow.constants import CSV_HEADER_NAMES, DATA_COLUMNS, MSG_NULL_COLUMNS
 from salesflow.functions.dates import parse_order_time
 from salesflow.functions.fingerprints import concat_sha256, json_sha256, with_normal_forms
 from salesflow.functions.values import is_plain_price, is_plain_quantity
+from salesflow.sources.scratch import new_folder
 
 _N = "__rows"
 
@@ -377,3 +378,61 @@ def invalid_number_values(df: DataFrame) -> DataFrame:
         F.countDistinct("value").cast("bigint").alias("distinct_values"),
         F.min("value").alias("example"),
     )
+
+
+def mistyped_rows(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
+    """Pairs of distinct rows that differ in one column, there by a single character: inserted,
+    deleted or replaced.
+
+    Values are not compared with each other. Each is indexed by itself and by every text that
+    deleting one character leaves: a replaced character shows as the same text left at the same place,
+    an inserted one as a text left that equals the other value. Only values with other company in
+    their column, all else equal, are indexed at all. Rows found by hash are verified.
+    """
+    path = new_folder(df.sparkSession, "distinct-rows")
+    df.select(*columns).distinct().withColumn("id", F.monotonically_increasing_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+
+    def others(column: str) -> Column:
+        rest = [c for c in columns if c != column]
+        return F.xxhash64(F.lit(column), F.concat(*[F.col(c).isNull().cast("string") for c in rest]), *rest)
+
+    entries = rows.select(
+        "id",
+        F.inline(F.array(*[F.struct(F.lit(i).alias("at"), others(c).alias("rest"), F.col(c).alias("value")) for i, c in enumerate(columns)])),
+    ).where("value IS NOT NULL")
+    company = entries.groupBy("rest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    left = F.transform(
+        F.sequence(F.lit(1), F.length("value")),
+        lambda i: F.struct(
+            i.alias("place"),
+            F.xxhash64("rest", F.concat(F.substring("value", F.lit(1), i - 1), F.substr("value", i + 1))).alias("text"),
+        ),
+    )
+    whole = F.struct(F.lit(0).alias("place"), F.xxhash64("rest", "value").alias("text"))
+    # A value without characters has no text left; a sequence from 1 to 0 would count down.
+    indexed = entries.join(company, "rest", "left_semi").select(
+        "id", "at", F.inline(F.concat(F.array(whole), F.when(F.length("value") > 0, left).otherwise(F.array())))
+    )
+    other = indexed.select(F.col("id").alias("other_id"), F.col("place").alias("other_place"), "text")
+    pairs = (
+        indexed.where("place > 0")
+        .join(other, "text")
+        .where("(other_place = 0 AND id <> other_id) OR (other_place = place AND id < other_id)")
+        .select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"), "at")
+        .distinct()
+    )
+    b = rows.select(F.col("id").alias("other_id"), F.struct(*columns).alias("b"))
+    met = pairs.join(rows.select("id", F.struct(*columns).alias("a")), "id").join(b, "other_id")
+    found = []
+    for i, c in enumerate(columns):
+        same = F.lit(True)
+        for o in columns:
+            if o != c:
+                same = same & F.col("a")[o].eqNullSafe(F.col("b")[o])
+        one = F.levenshtein(F.col("a")[c], F.col("b")[c], 1) == 1
+        first = F.when(F.col("a")[c] < F.col("b")[c], F.col("a")).otherwise(F.col("b"))
+        found.append(F.when((F.col("at") == i) & same & one, F.struct(
+            first.alias("row"), F.lit(c).alias("column_name"), F.greatest(F.col("a")[c], F.col("b")[c]).alias("other_value"),
+        )))
+    return met.select(F.coalesce(*found).alias("p")).where("p IS NOT NULL").select("p.row.*", "p.column_name", "p.other_value")

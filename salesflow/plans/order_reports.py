@@ -25,6 +25,7 @@ from salesflow.constants import (
 )
 from salesflow.operators import quality, sales, transforms
 from salesflow.plans.duckdb_sql import DATA, order_time_sql, report_month_sql
+from salesflow.plans.incremental_profile import profile_new_files, read_profile
 from salesflow.sources import audit_tables as audit
 from salesflow.sources import scratch
 from salesflow.sources.quarantine import quarantine
@@ -513,3 +514,18 @@ w AS (SELECT product, t AS changed_at, lag(t) OVER o AS previous_sale_at, lag(p)
       FROM m WINDOW o AS (PARTITION BY product ORDER BY t))
 SELECT * FROM w WHERE old_price <> new_price
 """
+
+
+def mistyped_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of order lines that differ by a single character."""
+    return quality.mistyped_rows(_orders(spark, tables_dir))
+
+
+def incremental_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile of all landed rows, built up folder by folder as they arrive."""
+    rows, store = read_table(spark, tables_dir, "order_rows"), scratch.new_folder(spark, "profile")
+    folder = F.regexp_extract("source_file", "^.*/", 0)
+    # One folder a month: their names stay few, and each prefix reaches the scan.
+    for (name,) in sorted(rows.select(folder).distinct().collect()):
+        profile_new_files(rows.where(F.col("source_file").startswith(name)), store)
+    return read_profile(spark, store)

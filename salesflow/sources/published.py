@@ -144,3 +144,37 @@ def month_diff(published: DataFrame, batch: DataFrame, key: Sequence[str] = DATA
         F.count_if(~in_p & in_b).cast("bigint").alias("only_batch"),
     )
 
+
+def write_months_for_lookup(
+    df: DataFrame, path: str, key: str = "order_id", values_per_file: int = 1_000_000, row_group_bytes: int = 32 << 20
+) -> None:
+    """Write the published table so that rows with given values of ``key`` are found without
+    reading most of it.
+
+    Files are sorted by ``key``, so a value lies in few row groups, and each row group has a Bloom
+    filter of its values, sized for ``values_per_file``.
+    """
+    n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    (
+        df.repartitionByRange(int(n), REPORT_MONTH_COLUMN, key)
+        .sortWithinPartitions(REPORT_MONTH_COLUMN, key)
+        .write.mode("overwrite")
+        .option(f"parquet.bloom.filter.enabled#{key}", "true")
+        .option(f"parquet.bloom.filter.expected.ndv#{key}", str(values_per_file))
+        .option("parquet.block.size", str(row_group_bytes))
+        .partitionBy(REPORT_MONTH_COLUMN)
+        .parquet(path)
+    )
+
+
+def find_rows(
+    spark: SparkSession, path: str, values: Sequence[str], key: str = "order_id", schema: T.StructType | None = None
+) -> DataFrame:
+    """Published rows whose ``key`` is one of ``values``, in whatever month.
+
+    Each value is an equality that Parquet checks against a row group's range and Bloom filter.
+    """
+    wanted = F.lit(False)
+    for value in values:
+        wanted = wanted | (F.col(key) == F.lit(value))
+    return read_published(spark, path, schema).where(wanted)
