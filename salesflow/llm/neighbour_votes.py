@@ -65,7 +65,9 @@ def _repeats(flat: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     if len(at):
         # The text number in the low bits keeps the texts apart.
         seen = Spans(flat).hashes(at, at + 24) << np.uint64(8) | owner[at].astype(np.uint64)
-        distinct = np.bincount((np.unique(seen) & np.uint64(255)).astype(np.int64), minlength=n)
+        seen.sort()
+        new = np.append(True, seen[1:] != seen[:-1])
+        distinct = np.bincount((seen[new] & np.uint64(255)).astype(np.int64), minlength=n)
         total = np.bincount(owner[at], minlength=n)
         share = 1 - distinct / np.maximum(total, 1)
         repeats[np.arange(n), (share * (REPEAT_STEPS - 0.01)).astype(int)] = total > 0

@@ -351,3 +351,25 @@ def test_empty_tables_give_no_rows(spark, docs, tokenizer, scratch):
         drop_similar_lines(none), scan_documents(spark, f"{scratch}/none"),
     ):
         assert result.count() == 0
+
+
+def test_votes_equal_a_comparison_with_every_labelled_text(spark, texts):
+    rows = [(k, t) for k, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, label int")
+    got = {r["doc_id"]: r["score"] for r in score_quality(docs, labels).collect()}
+    terms = np.concatenate([np.concatenate(list(count_terms([(t or "").encode()]))) for _, t in rows]).astype(float)
+    share = np.log((len(rows) + 1) / ((terms[:, :TERMS] > 0).sum(0) + 1)) + 0.1
+    weighted = np.log1p(terms[:, :TERMS]) * share
+    weighted /= np.maximum(np.linalg.norm(weighted, axis=1), 1e-9)[:, None]
+    weighted = np.hstack([weighted, terms[:, TERMS:]])
+    known = weighted[[k for k, _ in rows if k < 40]]
+    # Fewer labelled texts than latent dimensions: the reduction keeps all cosines between them.
+    space = np.linalg.svd(known, full_matrices=False)[2]
+    unit = lambda x: x / np.maximum(np.linalg.norm(x @ space.T, axis=1), 1e-9)[:, None] @ space.T
+    alike = unit(weighted) @ unit(known).T
+    for (k, text), near in zip(rows, alike):
+        best = sorted(zip(near, range(40)), reverse=True)[:15]
+        total = sum(max(a, 0) for a, _ in best)
+        want = sum(max(a, 0) * (i % 2) for a, i in best) / total if total > 1e-6 else 0.5
+        assert got[k] == pytest.approx(want, abs=0.02), k
