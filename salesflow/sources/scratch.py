@@ -39,6 +39,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/salesflow/{label}-{uuid.uuid4().hex}"
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written to a fresh folder and read back: computed once, and of known size.
+
+    What Spark shuffled to compute them is deleted right after, not when the job ends, so a job of many
+    steps needs disk for its largest step only.
+    """
+    spark, path = rows.sparkSession, new_folder(rows.sparkSession, label)
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.parquet(path)
+
+
 ROW = "__row"
 
 
