@@ -1,30 +1,34 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-Lines are sets of words, separated by ASCII white space. Two sets match when their Jaccard similarity reaches a threshold. Words
-are ordered by rarity, and two sets can only match if they share a word among the first few of
-each (the prefix), so lines are joined on those words alone. Sizes, the word's positions in both sets
-and a few bits that describe each whole set rule out most of the rest, and the remaining pairs are
-verified over their texts. A
-line goes when an earlier line (by document, then line number) matches it; both are taken from
-the input, so a removed line still removes later ones.
-
-Nulls and odd rows: a null text has no lines and stays null; lines without words are always kept;
-a null key comes before all others, and counts as the smallest long; rows that share a key count as one document and get the same
-removals; an empty table gives no rows. Only the key and text columns are read.
+Lines are sets of words, separated by ASCII white space. Two sets match when their Jaccard similarity
+reaches a threshold. Words are ordered by rarity, and two sets can only match if they share a word
+among the first few of each (the prefix), so lines are joined on those words alone. Sizes, the word's
+positions in both sets and a few bits that describe each whole set rule out most of the rest, and the
+remaining pairs are verified over their texts. A line goes when an earlier line (by document, then
+line number) matches it; both are taken from the input, so a removed line still removes later ones.
+
+One earlier match is enough. Each line is therefore first compared with the earliest line that shares
+two neighbouring prefix words with it, which settles families of copies in one comparison a line.
+Only lines still without a match are searched for in full.
+
+Nulls and odd rows: a null text has no lines and stays null; lines without words are always kept; a
+null key comes before all others; documents that share a key are told apart by their texts, and those
+equal in both count as one document and get the same removals; an empty table gives no rows. Only the
+key and text columns are read.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.sources.scratch import new_folder
+from salesflow.sources.scratch import stored
 
 SIMILARITY = 0.8
 RARITY_SLOTS = 1 << 16
-NO_KEY = -(1 << 63)
+NEIGHBOURS = 4  # pairs of prefix words by which a line looks for the first of its family
 SPACE = " \t\n\x0b\f\r"
 
 
@@ -84,106 +88,122 @@ def _marks(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), flip)
 
 
-def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of sets that may match, as their first lines: (a_key, a_line) before (b_key, b_line).
+def _may_match(a_size: Column, b_size: Column, a_marks: Column, b_marks: Column, similarity: float) -> Column:
+    """False only if the two sets cannot be alike, by their sizes and marks."""
+    both = a_size + b_size
+    shared = both * (similarity / (1 + similarity)) - 1e-9
+    return (F.least(a_size, b_size) >= shared) & (F.bit_count(a_marks.bitwiseXOR(b_marks)) <= both - 2 * shared)
 
-    Sets that match share some least number of words. Counted from the first word they share, both
-    must have that many left, and their marks may only differ by as many bits as there are words
-    outside the shared ones.
-    """
-    # Written once, so that both sides of the join read one shuffle of the same rows.
-    starts = classes.where(F.col("size") + 1 <= F.col("size") / similarity + 1e-9).select(
-        "key", "line", "size", "marks", F.posexplode("prefix").alias("place", "word")
+
+def _family_firsts(classes: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: for set ``b`` the earliest set that may match among the first of its neighbours."""
+    held = F.struct("id", "size", "marks")
+    near = F.transform(
+        F.sequence(F.lit(1), F.least(F.size("prefix") - 1, F.lit(NEIGHBOURS))),
+        lambda i: F.xxhash64(F.get("prefix", i - 1), F.get("prefix", i)),
     )
-    starts = _written(starts, "line-prefixes")
-    a, b = starts.alias("a"), starts.alias("b")
-    earlier = (F.col("a.key") < F.col("b.key")) | (
-        (F.col("a.key") == F.col("b.key")) & (F.col("a.line") < F.col("b.line"))
+    placed = classes.where(F.size("prefix") > 1).select("id", "size", "marks", F.explode(near).alias("near"))
+    first = placed.withColumn("a", F.min(held).over(Window.partitionBy("near"))).where("a.id < id")
+    alike = _may_match(F.col("a.size"), F.col("size"), F.col("a.marks"), F.col("marks"), similarity)
+    return first.where(alike).groupBy(F.col("id").alias("b")).agg(F.min("a.id").alias("a")).select("a", "b")
+
+
+def _candidates(classes: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: sets that may match, the later of which is not ``settled``.
+
+    The smaller set of a pair needs fewer prefix words than the larger one. Counted from the first word
+    they share, both must have enough words left.
+    """
+    marked = classes.join(settled.select("id", F.lit(True).alias("done")), "id", "left").select(
+        "id", "size", "marks", "prefix", F.col("done").isNull().alias("open")
     )
-    both = F.col("a.size") + F.col("b.size")
-    shared = both * (similarity / (1 + similarity)) - 1e-9
-    left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    near = F.bit_count(F.col("a.marks").bitwiseXOR(F.col("b.marks"))) <= both - 2 * shared
-    ends = [F.col(f"{t}.{c}").alias(f"{t}_{c}") for t in "ab" for c in ("key", "line")]
+    less = F.col("size") - F.ceil(F.col("size") * (2 * similarity / (1 + similarity)) - 1e-9).cast("int") + 1
+    words = [F.posexplode(p).alias("place", "word") for p in (F.slice("prefix", F.lit(1), less), F.col("prefix"))]
+    small, large = (marked.select("id", "size", "marks", "open", w).alias(t) for t, w in zip("sl", words))
+    order = (F.col("s.size") < F.col("l.size")) | ((F.col("s.size") == F.col("l.size")) & (F.col("s.id") < F.col("l.id")))
+    later_open = F.when(F.col("s.id") < F.col("l.id"), F.col("l.open")).otherwise(F.col("s.open"))
+    left = F.least(F.col("s.size") - F.col("s.place"), F.col("l.size") - F.col("l.place"))
+    shared = (F.col("s.size") + F.col("l.size")) * (similarity / (1 + similarity)) - 1e-9
+    alike = _may_match(F.col("s.size"), F.col("l.size"), F.col("s.marks"), F.col("l.marks"), similarity)
     return (
-        a.join(b, (F.col("a.word") == F.col("b.word")) & earlier & (left >= shared) & near)
-        .select(*ends)
+        small.join(large, (F.col("s.word") == F.col("l.word")) & order & later_open & (left >= shared) & alike)
+        .select(F.least("s.id", "l.id").alias("a"), F.greatest("s.id", "l.id").alias("b"))
         .distinct()
     )
 
 
-def _written(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` through a fresh folder: computed once, and of known size when Spark plans a join."""
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.parquet(folder)
+def _same_document() -> Column:
+    """Joins texts (``of, sign``) with what was found in them."""
+    return F.col("of").eqNullSafe(F.col("key")) & (F.col("sign") == F.col("text_sign"))
 
 
-def _same_key() -> Column:
-    """Joins texts (``of``) with lines (``key``), in which ``NO_KEY`` stands for a null key."""
-    return F.col("of").eqNullSafe(F.nullif("key", F.lit(NO_KEY).cast("long")))
-
-
-def _verified(pairs: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
-    """The later lines, as ``key, line``, of the pairs whose whole sets of words are alike."""
-    ends = pairs.select(F.col("a_key").alias("key"), F.col("a_line").alias("line")).unionAll(
-        pairs.select("b_key", "b_line")
-    )
-    wanted = _written(ends.groupBy("key").agg(F.collect_set("line").alias("wanted")), "lines-wanted")
-    found = rows.join(wanted, _same_key()).select(
-        "key", "wanted", F.split("text", "\n").alias("parts")
-    )
-    words = F.transform("wanted", lambda i: F.struct(i.alias("line"), F.get("parts", i).alias("words")))
-    sets = found.select("key", F.explode(words).alias("at")).select(
-        "key", "at.line", F.array_distinct(_words("at.words")).alias("set")
+def _verified(pairs: DataFrame, classes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """The later sets (``id``) of the pairs whose whole sets of words are alike."""
+    ends = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
+    wanted = (
+        classes.join(ends, "id", "left_semi")
+        .groupBy("key", "text_sign")
+        .agg(F.collect_list(F.struct("line", "id")).alias("wanted"))
     )
-    sets = _written(sets, "line-words")
+    wanted = stored(wanted, "lines-wanted")
+    found = rows.join(wanted, _same_document()).select("wanted", F.split("text", "\n").alias("parts"))
+    words = F.transform("wanted", lambda w: F.struct(w["id"].alias("id"), F.get("parts", w["line"]).alias("words")))
+    sets = found.select(F.inline(words)).select("id", F.array_distinct(_words("words")).alias("set"))
+    sets = stored(sets, "line-words")
     for t in "ab":
-        pairs = pairs.join(sets.toDF(f"{t}_key", f"{t}_line", f"{t}_set"), [f"{t}_key", f"{t}_line"])
+        pairs = pairs.join(sets.toDF(t, f"{t}_set"), t)
     common = F.size(F.array_intersect("a_set", "b_set"))
     alike = common >= (F.size("a_set") + F.size("b_set") - common) * similarity - 1e-9
-    return pairs.where(alike).select(F.col("b_key").alias("key"), F.col("b_line").alias("line"))
+    return stored(pairs.where(alike).select(F.col("b").alias("id")).distinct(), "lines-alike")
 
 
 def drop_similar_lines(
     docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
     """``key, n_lines, removed_lines`` (line numbers from 0) and the remaining ``text`` per row."""
-    rows = docs.select(F.col(key).alias("of"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("of"), F.col(text).alias("text"), F.xxhash64(text).alias("sign"))
     table = _rarity_table(rows)
-    place = F.coalesce("of", F.lit(NO_KEY).cast("long"))
-    lines = rows.select(place.alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    lines = rows.select("of", "sign", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     sets = lines.where(_trimmed("words") != "").select(
-        "key", "line", _word_set(F.col("words"), table).alias("set")
+        F.col("of").alias("key"), F.col("sign").alias("text_sign"), "line", _word_set(F.col("words"), table).alias("set")
     )
     size = F.size("set")
     # Half as long, the words of the prefixes still find every match; pairs are verified anyway.
     prefix = F.transform(F.slice("set", F.lit(1), _prefix_size(size, similarity)), lambda w: F.hash(w))
     described = sets.select(
         "key",
+        "text_sign",
         "line",
         F.xxhash64("set").alias("name"),
         size.alias("size"),
         _marks(F.col("set")).alias("marks"),
         prefix.alias("prefix"),
     )
-    described = _written(described, "line-sets")
-
-    # Equal sets are one class, named by its hash and size; its first line stands for it.
-    whole = F.struct("key", "line", "marks", "prefix")
-    first = described.groupBy("name", "size").agg(F.min(whole).alias("f"))
-    pairs = _written(_candidates(first.select("size", "f.*"), similarity), "line-pairs")
-    near = _verified(pairs, rows, similarity)
-
-    at = F.struct("key", "line")
-    firsts = described.groupBy("name", "size").agg(F.min(at).alias("first"))
-    again = described.join(firsts, ["name", "size"]).where(at > F.col("first")).select("key", "line")
-    gone = near.unionAll(again).groupBy("key").agg(F.array_sort(F.collect_set("line")).alias("removed"))
-    gone = _written(gone, "lines-removed")
+    described = stored(described, "line-sets")
+
+    # Equal sets are one class, named by its hash and size; its first line stands for it. The classes
+    # are numbered in the order of their first lines.
+    at = ["key", "text_sign", "line"]
+    first = described.groupBy("name", "size").agg(F.min(F.struct(*at, "marks", "prefix")).alias("f"))
+    classes = first.select("name", "size", "f.*").orderBy(F.col("key").asc_nulls_first(), "text_sign", "line")
+    classes = stored(classes.withColumn("id", F.monotonically_increasing_id()), "line-classes")
+    # A set can only match another one if its size leaves room for a difference.
+    joined = classes.where(F.col("size") + 1 <= F.col("size") / similarity + 1e-9)
+    pairs = stored(_family_firsts(joined, similarity), "line-pairs")
+    settled = _verified(pairs, classes, rows, similarity)
+    pairs = stored(_candidates(joined, settled, similarity), "line-pairs")
+    near = settled.unionAll(_verified(pairs, classes, rows, similarity))
+
+    firsts = classes.join(near.withColumn("near", F.lit(True)), "id", "left").select(
+        "name", "size", F.struct(*at).alias("first"), F.col("near").isNotNull().alias("near")
+    )
+    gone = described.select("name", "size", *at).join(firsts, ["name", "size"])
+    gone = gone.where(F.col("near") | ~F.struct(*at).eqNullSafe(F.col("first")))
+    gone = stored(gone.groupBy("key", "text_sign").agg(F.array_sort(F.collect_set("line")).alias("removed")), "lines-removed")
 
     kept = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("removed_lines"))
     return (
-        rows.join(gone, _same_key(), "left")
+        rows.join(gone, _same_document(), "left")
         .select(
             "of",
             "text",
