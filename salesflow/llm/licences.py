@@ -1,17 +1,19 @@
 """Finding the licence of every file from notices, licence files and parent directories.
 
-A notice is any line, or a whole text, whose TF-IDF vector is close to that of a known licence
-template. A file without a notice of its own inherits from the licence files (named LICENSE,
-LICENCE or COPYING) of the nearest directory above it.
-
-Nulls and odd rows: a null text holds no notice; a null path lies in no directory and inherits
-nothing; repeated rows are judged each on its own; an empty table gives no rows. Only the key,
-path and text columns are read.
+A notice is any line or paragraph, or a whole text, whose TF-IDF vector is close to that of a known
+licence template. A file without a notice of its own inherits from the licence files (named LICENSE,
+LICENCE or COPYING) of the nearest directory above it. A licence file whose text fits no template
+counts too: it and what lies below it have the licence ``unknown``, not that of a higher directory.
+
+Nulls and odd rows: a null or blank text holds no notice and declares nothing; a null path lies in no
+directory and inherits nothing; repeated rows are judged each on its own; an empty table gives no
+rows. Only the key, path and text columns are read.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,15 +22,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.folding import fold_words
+from salesflow.sources.scratch import stored
 
 CLOSE = 0.6
-# Customary short notices of common licences.
+UNKNOWN = "unknown"
+# Customary notices of common licences, standard file headers and opening paragraphs, one a line.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0.
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
+    "MIT": """Released under the MIT License.
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:""",
+    "GPL-2.0": """This work is licensed under the GNU General Public License, version 2.
+This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.""",
+    "GPL-3.0": """This work is licensed under the GNU General Public License, version 3.
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "LGPL-2.1": """This work is licensed under the GNU Lesser General Public License, version 2.1.
+This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.""",
+    "AGPL-3.0": """This work is licensed under the GNU Affero General Public License, version 3.
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "BSD-2-Clause": "Licensed under the BSD 2-Clause License.",
     "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
-    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0.",
+    "MPL-2.0": """This file is subject to the terms of the Mozilla Public License, version 2.0.
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
@@ -45,11 +60,13 @@ class NoticeFinder:
     def __init__(self, templates: dict[str, str], rarity: dict[str, float]):
         self.rarity = rarity
         self.other = sum(rarity.values()) / max(len(rarity), 1)
-        self.vectors = {name: self._vector(_words(text)) for name, text in templates.items()}
+        self.vectors = [
+            (name, self._vector(_words(notice))) for name, text in templates.items() for notice in text.split("\n")
+        ]
         # A line without any of these words cannot be close to a template: the weights that are
         # left do not add up to the least similarity.
         self.needed = set()
-        for vector in self.vectors.values():
+        for _, vector in self.vectors:
             rest = 1.0
             for word, weight in sorted(vector.items(), key=lambda x: -x[1]):
                 if math.sqrt(max(rest, 0)) < CLOSE - 1e-9:
@@ -63,16 +80,17 @@ class NoticeFinder:
         return {w: x / norm for w, x in weights.items()}
 
     def best(self, text: str) -> tuple[str | None, float]:
-        """The closest template over the whole text and each of its lines, if close enough."""
+        """The closest template over the whole text, its paragraphs and its lines, if close enough."""
         found = (0.0, "")
         lowered = text.lower()
         if any(w in lowered for w in self.needed):
-            for part in {text, *text.split("\n")}:
+            # A paragraph ends at a line without a word, which may still hold a comment's marks.
+            for part in {text, *text.split("\n"), *re.split(r"\n[^\w\n]*\n", text)}:
                 words = _words(part)
                 if self.needed.isdisjoint(words):
                     continue
                 own = self._vector(words)
-                for name, vector in self.vectors.items():
+                for name, vector in self.vectors:
                     found = max(found, (sum(x * own.get(w, 0.0) for w, x in vector.items()), name))
         return (found[1], found[0]) if found[0] >= CLOSE else (None, 0.0)
 
@@ -105,7 +123,8 @@ def scan_licences(
     """``key, path, licence, similarity, found_in`` for every file.
 
     ``found_in`` is the file's own path for a notice in it, the directory it inherits from
-    otherwise, and null with a null ``licence`` when there is neither.
+    otherwise, and null with a null ``licence`` when there is neither. ``templates`` maps licences to
+    notices, one a line.
     """
     templates = templates or TEMPLATES
     finder = NoticeFinder(templates, word_rarity(files, {w for t in templates.values() for w in _words(t)}, text))
@@ -113,23 +132,27 @@ def scan_licences(
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [finder.best(t or "") for t in batch[2].to_pylist()]
+            texts = batch[2].to_pylist()
+            best = [finder.best(t or "") for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch[0],
                     batch[1],
                     pa.array([name for name, _ in best], pa.string()),
                     pa.array([x for _, x in best], pa.float64()),
+                    pa.array([bool(t and t.strip()) for t in texts]),
                 ],
-                ["key", "path", "own", "similarity"],
+                ["key", "path", "own", "similarity", "written"],
             )
 
     scanned = files.select(F.col(key), F.col(path), F.col(text)).mapInArrow(
-        match, f"key {kind}, path string, own string, similarity double"
+        match, f"key {kind}, path string, own string, similarity double, written boolean"
     )
     folder = F.regexp_replace("path", "/?[^/]*$", "")
-    scanned = scanned.withColumn("folder", folder)
     is_licence = F.regexp_extract("path", "([^/]*)$", 1).rlike("(?i)^(licen[cs]e|copying)")
+    own = F.coalesce("own", F.when(is_licence & F.col("written"), UNKNOWN))
+    # Stored, since the texts would be compared again for each use below.
+    scanned = stored(scanned.select("key", "path", own.alias("own"), "similarity", folder.alias("folder")), "licences")
     declared = (
         scanned.where(is_licence & F.col("own").isNotNull())
         .groupBy(F.col("folder").alias("above"))

@@ -2,7 +2,8 @@
 
 Every participant of a conversation is cast as the assistant once. Their own messages become
 assistant turns and count for the loss; everyone else becomes a named user; system messages stay
-as they are. The result has one row per message and perspective, so the longest conversation is
+as they are. Markup inside texts and names is broken up (``<|`` becomes ``< |``, and a name stays on one
+line), so nobody's message can pass for another turn. The result has one row per message and perspective, so the longest conversation is
 spread over many tasks; writing it sorted by conversation, assistant and turn gives the dialogues.
 
 Nulls and odd rows: a null speaker is called "unknown"; a null text is an empty message; rows with
@@ -13,12 +14,17 @@ messages have no participant and give no rows. Only the four named columns are r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SYSTEM = "system"
 
 
+def _plain(text: Column | str) -> Column:
+    """``text`` without anything that reads as chat markup."""
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
+
+
 def rotate_perspectives(
     turns: DataFrame,
     conversation: str = "conv_id",
@@ -51,12 +57,13 @@ def rotate_perspectives(
     rows = said.join(cast, F.col("conversation").eqNullSafe(F.col("of"))).select(
         "conversation", "assistant", "turn", role.alias("role"), name.alias("name"), "content"
     )
-    label = F.when(F.col("name").isNull(), F.col("role")).otherwise(F.concat("role", F.lit(" name="), "name"))
+    label = F.when(F.col("name").isNull(), F.col("role")).otherwise(F.concat("role", F.lit(" name="), _plain(F.regexp_replace("name", "\\s+", " "))))
     head = F.concat(F.lit("<|im_start|>"), label, F.lit("\n"))
     learnt = F.col("role") == "assistant"
+    body = _plain("content")
     return rows.select(
         "*",
-        F.concat(head, "content", F.lit("<|im_end|>\n")).alias("rendered"),
+        F.concat(head, body, F.lit("<|im_end|>\n")).alias("rendered"),
         F.when(learnt, F.length(head)).otherwise(0).alias("loss_start"),
-        F.when(learnt, F.length(head) + F.length("content") + len("<|im_end|>")).otherwise(0).alias("loss_end"),
+        F.when(learnt, F.length(head) + F.length(body) + len("<|im_end|>")).otherwise(0).alias("loss_end"),
     ).withColumnRenamed("conversation", conversation)
