@@ -32,7 +32,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources reach their weights."""
-    return source_mix.take_mix(docs, source_mix.mix_sources(docs))
+    return source_mix.take_mix(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

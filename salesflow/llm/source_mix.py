@@ -8,8 +8,9 @@ never change, so each source keeps its total. Meetings happen inside small group
 like size, one open fraction is left per group, and those meet again a level higher: a reduction
 tree whose groups stay small whatever the size of the source.
 
-Nulls and odd rows: a null text has size 0; a null source is a source of its own, sorted last; a
-null key is allowed. Repeated rows count as often as they occur. An empty table gives no rows.
+Nulls and odd rows: a null text has size 0; a null source is a source of its own, sorted last; keys
+may be null or shared, since rows are told apart by key, source and text. Rows equal in all three are
+rounded together and share what the mix takes of them evenly. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.functions.positions import with_group_position
 from salesflow.sources.scratch import checkpoint_root
 
 FAN_IN_BITS = 7  # documents per group of the tree: 2**7 on average
@@ -93,37 +95,36 @@ def _meet(units: Column, seed: int) -> Column:
     return F.aggregate(F.slice(units, F.lit(2), F.greatest(F.size(units) - 1, F.lit(0))), start, step)
 
 
-def mix_sources(
-    docs: DataFrame,
-    key: str = "doc_id",
-    text: str = "text",
-    source: str = "source",
-    weights: tuple[int, ...] = WEIGHTS,
-    seed: int = 17,
-) -> DataFrame:
-    """How often to take every document so that sources reach their targets.
+def _class_copies(docs: DataFrame, key: str, text: str, source: str, weights: tuple[int, ...], seed: int) -> DataFrame:
+    """How often the mix takes each class of rows that are equal in key, source and text.
 
-    Returns ``key, source, size, source_size, target, copies, taken`` with one row per input row;
-    ``taken`` is ``copies * size``. The same rows give the same result in every run.
+    One row per class: ``key, source, sign`` (of the text), ``size, source_size, target``, the number of
+    its rows (``rows``) and how many documents are taken of them all together (``total``).
     """
     checkpoint_root(docs.sparkSession)
-    sizes = docs.select(
-        F.col(key).alias("key"),
-        F.col(source).alias("source"),
-        F.coalesce(text_size(F.col(text)), F.lit(0)).cast("long").alias("size"),
-    ).checkpoint()
-    targets = source_targets(sizes, weights).checkpoint()
+    sizes = (
+        docs.select(
+            F.col(key).alias("key"),
+            F.col(source).alias("source"),
+            F.xxhash64(text).alias("sign"),
+            F.coalesce(text_size(F.col(text)), F.lit(0)).cast("long").alias("size"),
+        )
+        .groupBy("key", "source", "sign", "size")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .checkpoint()
+    )
+    targets = source_targets(sizes.select("source", (F.col("size") * F.col("rows")).alias("size")), weights).checkpoint()
     largest = targets.agg(F.max("n_docs")).first()[0] or 1
     bits = max(0, math.ceil(math.log2(largest)) - FAN_IN_BITS)
 
     each = sizes.join(
         targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))
     )
-    copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.xxhash64("key", "size", F.lit(seed))
+    copies = F.when(F.col("source_size") > 0, F.col("rows") * F.col("target") / F.col("source_size")).otherwise(0.0)
+    draw = F.xxhash64("key", "size", "sign", F.lit(seed))
     unit = F.struct(
         # Size first: groups are sorted, so that neighbours in size meet.
-        "size", draw.alias("draw"), "key", "source_size", "target", F.floor(copies).alias("whole")
+        "size", draw.alias("draw"), "key", "sign", "rows", "source_size", "target", F.floor(copies).alias("whole")
     )
     level = each.select(
         "source",
@@ -142,7 +143,7 @@ def mix_sources(
             .agg(_meet(F.sort_array(F.collect_list("u")), seed).alias("m"))
             .checkpoint()
         )
-        decided.append(met.select(F.explode("m.done").alias("u")))
+        decided.append(met.select("source", F.explode("m.done").alias("u")))
         if b is not None:
             level = met.select(
                 "source",
@@ -153,24 +154,60 @@ def mix_sources(
     # One open fraction is left per source; it becomes 1 with its own probability.
     chance = F.pmod(F.xxhash64("m.open.unit.draw", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     last = F.when(chance < F.col("m.open.mass"), F.lit(1.0)).otherwise(F.lit(0.0))
-    decided.append(met.select(F.struct(F.col("m.open.unit").alias("unit"), last.alias("mass")).alias("u")))
-    result = reduce(DataFrame.unionAll, decided)
-    copies = (F.col("u.unit.whole") + F.col("u.mass")).cast("long")
-    return result.select(
-        F.col("u.unit.key").alias(key),
-        *[F.col(f"u.unit.{c}").alias(c) for c in ("size", "source_size", "target")],
-        copies.alias("copies"),
-        (copies * F.col("u.unit.size")).alias("taken"),
+    decided.append(met.select("source", F.struct(F.col("m.open.unit").alias("unit"), last.alias("mass")).alias("u")))
+    return reduce(DataFrame.unionAll, decided).select(
+        "source",
+        *[F.col(f"u.unit.{c}").alias(c) for c in ("key", "sign", "size", "source_size", "target", "rows")],
+        (F.col("u.unit.whole") + F.col("u.mass")).cast("long").alias("total"),
     )
 
 
-def take_mix(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs``, each as often as ``mix`` takes it, with their own columns.
+def _share(place: Column) -> Column:
+    """Copies of the row in ``place`` (from 1) of its class: the total, shared as evenly as possible."""
+    return F.floor(F.col("total") / F.col("rows")) + (place <= F.col("total") % F.col("rows")).cast("long")
+
 
-    Rows that share a key are all taken as often as the most taken of them.
+def mix_sources(
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    weights: tuple[int, ...] = WEIGHTS,
+    seed: int = 17,
+) -> DataFrame:
+    """How often to take every document so that sources reach their targets.
+
+    Returns ``key, size, source_size, target, copies, taken`` with one row per input row;
+    ``taken`` is ``copies * size``. The same rows give the same result in every run.
     """
-    times = mix.groupBy(mix[key].alias("mix_key")).agg(F.max("copies").alias("copies"))
-    taken = times.where("copies > 0").select(
-        "mix_key", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    classes = _class_copies(docs, key, text, source, weights, seed)
+    rows = classes.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "rows")).alias("place"))
+    return rows.withColumn("copies", _share(F.col("place"))).select(
+        F.col("key").alias(key), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+    )
+
+
+def take_mix(
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    weights: tuple[int, ...] = WEIGHTS,
+    seed: int = 17,
+) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it, with their own columns."""
+    classes = _class_copies(docs, key, text, source, weights, seed).select(
+        F.struct("key", "source", "sign").alias("__class"), F.struct("rows", "total").alias("__mix")
     )
-    return docs.join(taken, docs[key].eqNullSafe(taken["mix_key"])).select(*[docs[c] for c in docs.columns])
+    named = F.struct(F.col(key).alias("key"), F.col(source).alias("source"), F.xxhash64(text).alias("sign"))
+    taken = docs.withColumn("__class", named).join(classes.where("__mix.total > 0"), "__class")
+    total, rows = F.col("__mix.total"), F.col("__mix.rows")
+    each = taken.where(total % rows == 0).withColumn("__copies", F.floor(total / rows))
+    # Some rows of these classes are taken once more than others.
+    uneven = classes.where((rows > 1) & (total % rows > 0))
+    if not uneven.isEmpty():
+        placed = with_group_position(taken.where((rows > 1) & (total % rows > 0)), ["__class"], [], "__place")
+        more = (F.col("__place") <= total % rows).cast("long")
+        each = each.unionByName(placed.withColumn("__copies", F.floor(total / rows) + more).drop("__place"))
+    times = F.sequence(F.lit(1).cast("long"), "__copies")
+    return each.where("__copies > 0").select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(times).alias("__time")).drop("__time")

@@ -110,7 +110,7 @@ def test_mix_reaches_targets_and_repeats_itself(docs):
     assert rows == sorted(mix_sources(docs.repartition(3)).collect(), key=lambda r: r.doc_id)
     assert len(rows) == docs.count()
     assert all(0 <= r.copies <= 3 and r.taken == r.copies * r["size"] for r in rows)
-    taken = take_mix(docs, mix)
+    taken = take_mix(docs)
     assert taken.columns == docs.columns
     assert taken.count() == sum(r.copies for r in rows)
 
@@ -130,6 +130,23 @@ def test_mix_words_come_near_the_targets(spark):
         assert abs(r.taken - r.target) < 0.01 * r.target
 
 
+def test_rows_with_null_or_shared_keys_are_mixed_one_by_one(spark):
+    rng = random.Random(8)
+    rows = [(None, prose(rng, rng.randint(20, 80)), "a", k) for k in range(600)]
+    rows += [(7, prose(rng, rng.randint(20, 80)), "b", k) for k in range(600, 1200)]
+    same = prose(rng, 50)
+    rows += [(9, same, "c", k) for k in range(1200, 1500)]  # repeated rows but for a column that is not mixed by
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, total int")
+    size = {k: len(text.split()) for _, text, _, k in rows}
+    target = {r.source: r.target for r in source_targets(docs.select("source", F.size(F.split("text", " ")).alias("size"))).collect()}
+    taken = collections.Counter((r.source, r.total) for r in take_mix(docs).collect())
+    for source in "abc":
+        copies = {k: n for (s, k), n in taken.items() if s == source}
+        assert abs(sum(n * size[k] for k, n in copies.items()) - target[source]) < 0.01 * target[source]
+        assert max(copies.values()) - min(copies.get(k, 0) for _, _, s, k in rows if s == source) <= 1
+    assert mix_sources(docs).agg(F.sum("copies")).first()[0] == sum(taken.values())
+
+
 def test_benchmark_hits_match_brute_force(spark, docs, texts):
     items = [(1, texts[0][40:400]), (2, "Ba, BE!"), (3, None), (4, "?!"), (10, texts[5].upper().replace("É", "é"))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
