@@ -11,7 +11,7 @@ from salesflow.constants import DATA_COLUMNS, ORDER_TIME_COLUMN, REPORT_MONTH_CO
 from salesflow.functions.dates import parse_order_time, report_month
 from salesflow.functions.positions import with_previous_row
 from salesflow.functions.values import exact_total, is_plain_price, is_plain_quantity
-from salesflow.operators.transforms import cleanse
+from salesflow.operators.transforms import cleanse, with_order_time, with_report_month
 
 
 def monthly_distinct_lines(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
@@ -200,9 +200,12 @@ _PRICE = r"^[0-9]{1,9}(\.[0-9]{1,2})?\z"
 
 def countable_lines(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
     """Distinct order lines with a usable quantity and price, as ``units`` and ``revenue``."""
+    return _with_amounts(cleanse(df, columns, ntz=True))
+
+
+def _with_amounts(lines: DataFrame) -> DataFrame:
     units = F.when(F.col("quantity_ordered").rlike(_QUANTITY), F.col("quantity_ordered").try_cast("bigint"))
     price = F.when(F.col("price_each").rlike(_PRICE), F.col("price_each").try_cast("decimal(11,2)"))
-    lines = cleanse(df, columns, ntz=True)
     return lines.select(
         "*", units.alias("units"), (units.cast("decimal(9,0)") * price).cast("decimal(22,2)").alias("revenue")
     ).where("units >= 1 AND revenue IS NOT NULL")
@@ -236,6 +239,26 @@ def sales_by_month_state_product(df: DataFrame) -> DataFrame:
     return found.where("units IS NOT NULL").select("level", REPORT_MONTH_COLUMN, "state", "product", "orders", "units", "revenue")
 
 
+def month_restatements(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """How each month's reported sales grew, day by day, as its files arrived.
+
+    A line counts from the day its first file arrived, so a file that is sent again changes nothing;
+    rows of files that never arrived are left out. Totals run over one row per month and day.
+    """
+    first = arrivals.groupBy("source_file").agg(F.to_date(F.min("arrived_at").cast("timestamp_ntz")).alias("as_of"))
+    known = rows.join(first, "source_file").groupBy(*DATA_COLUMNS).agg(F.min("as_of").alias("as_of"))
+    lines = _with_amounts(with_report_month(with_order_time(known, ntz=True))).where(F.col(REPORT_MONTH_COLUMN).isNotNull())
+    daily = lines.groupBy(REPORT_MONTH_COLUMN, "as_of").agg(
+        F.count(F.lit(1)).alias("new_lines"), F.sum("revenue").cast("decimal(38,2)").alias("new_revenue")
+    )
+    so_far = Window.partitionBy(REPORT_MONTH_COLUMN).orderBy("as_of")
+    return daily.select(
+        "*",
+        F.sum("new_lines").over(so_far).alias("lines"),
+        F.sum("new_revenue").over(so_far).cast("decimal(38,2)").alias("revenue"),
+    )
+
+
 def product_price_changes(df: DataFrame) -> DataFrame:
     """When each product's price changed, from what to what.
 

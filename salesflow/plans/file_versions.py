@@ -22,7 +22,7 @@ import uuid as uuidlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.constants import (
@@ -36,7 +36,7 @@ from salesflow.functions.fingerprints import json_sha256
 from salesflow.operators import csv_lines
 from salesflow.operators.transforms import with_order_time, with_report_month
 from salesflow.sources import audit_tables as audit
-from salesflow.sources.published import published_schema, read_published, write_months
+from salesflow.sources.published import in_months, published_schema, read_published, replace_months
 from salesflow.sources.scratch import new_folder
 
 STEP_WITHDRAW = "withdraw replaced rows"
@@ -91,11 +91,6 @@ def files_in_force(spark: SparkSession, table: VersionedTable) -> DataFrame:
     return loads.groupBy("source_file").agg(latest.alias("v")).select("source_file", "v.load_id", "v.content", "v.position")
 
 
-def _in_months(months: Sequence[str | None]) -> Column:
-    named = F.col(REPORT_MONTH_COLUMN).isin([m for m in months if m is not None])
-    return named | F.col(REPORT_MONTH_COLUMN).isNull() if None in months else named
-
-
 def _changes(new: DataFrame, held: DataFrame, in_force: DataFrame, replaced: DataFrame) -> DataFrame:
     """``row_key, report_month, added`` of the rows that appear in the table or leave it.
 
@@ -113,7 +108,7 @@ def _changes(new: DataFrame, held: DataFrame, in_force: DataFrame, replaced: Dat
     )
     months = [r[0] for r in moved.select(REPORT_MONTH_COLUMN).distinct().collect()]
     others = in_force.join(replaced, "source_file", "left_anti").select("source_file", "load_id")
-    elsewhere = held.where(_in_months(months)).join(others, ["source_file", "load_id"], "left_semi")
+    elsewhere = held.where(in_months(months)).join(others, ["source_file", "load_id"], "left_semi")
     return _written(moved.join(elsewhere, "row_key", "left_anti"))
 
 
@@ -122,20 +117,12 @@ def _rewrite_months(
 ) -> None:
     """Bring ``months`` of the published table up to date; other months keep their files."""
     schema = published_schema(ntz=ntz)
-    before = read_published(spark, table.published, schema, missing_ok=True).where(_in_months(months))
+    before = read_published(spark, table.published, schema, missing_ok=True).where(in_months(months))
     # Rows to be added are taken out first, so that a repeated run does not double them.
     kept = before.withColumn("row_key", F.unhex(json_sha256(DATA_COLUMNS))).join(changes, "row_key", "left_anti")
     added = new.join(changes.where("added"), "row_key", "left_semi").dropDuplicates(["row_key"])
     after = _written(kept.select(*schema.names).unionByName(added.select(*schema.names)))
-    write_months(after, table.published, dynamic=True)
-    full = {r[0] for r in after.select(REPORT_MONTH_COLUMN).distinct().collect()}
-    for month in months:
-        if month not in full:
-            # A month without rows is overwritten with an empty file, since writing by month
-            # leaves months alone that the written rows do not have.
-            name = "__HIVE_DEFAULT_PARTITION__" if month is None else month
-            empty = spark.createDataFrame([], schema).drop(REPORT_MONTH_COLUMN)
-            empty.write.mode("overwrite").parquet(f"{table.published}/{REPORT_MONTH_COLUMN}={name}")
+    replace_months(after, table.published, months)
 
 
 def apply_files(

@@ -499,6 +499,23 @@ FROM s GROUP BY GROUPING SETS ((report_month, state, product), (report_month, st
 """
 
 
+def month_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's reported sales changed as late files arrived."""
+    return sales.month_restatements(_orders(spark, tables_dir), read_table(spark, tables_dir, "file_arrivals"))
+
+
+MONTH_RESTATEMENTS_SQL = f"""
+WITH f AS (SELECT source_file, min(arrived_at)::DATE AS day FROM file_arrivals GROUP BY 1),
+l AS ({_COUNTABLE}),
+k AS (SELECT {", ".join(f"r.{c}" for c in DATA_COLUMNS)}, min(day) AS as_of FROM order_rows r JOIN f USING (source_file) GROUP BY ALL),
+d AS (SELECT l.report_month, k.as_of, count(*) AS new_lines, sum(l.revenue) AS new_revenue
+      FROM l JOIN k ON {" AND ".join(f"l.{c} IS NOT DISTINCT FROM k.{c}" for c in DATA_COLUMNS)}
+      WHERE l.report_month IS NOT NULL GROUP BY ALL)
+SELECT *, sum(new_lines) OVER w AS lines, sum(new_revenue) OVER w AS revenue
+FROM d WINDOW w AS (PARTITION BY report_month ORDER BY as_of)
+"""
+
+
 def product_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each product's price changed, from what to what."""
     found = sales.product_price_changes(_orders(spark, tables_dir))

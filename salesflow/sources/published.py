@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,6 +83,27 @@ def write_months(
         return int(df.count())
 
 
+def in_months(months: Sequence[str | None]) -> Column:
+    """True for rows of ``months``, where None stands for the rows without a month."""
+    named = F.col(REPORT_MONTH_COLUMN).isin([m for m in months if m is not None])
+    return named | F.col(REPORT_MONTH_COLUMN).isNull() if None in months else named
+
+
+def replace_months(rows: DataFrame, path: str, months: Sequence[str | None]) -> None:
+    """Make ``rows`` the whole content of ``months``; other months keep their files.
+
+    ``rows`` must be stored elsewhere, since they are read twice.
+    """
+    write_months(rows, path, dynamic=True)
+    full = {r[0] for r in rows.select(REPORT_MONTH_COLUMN).distinct().collect()}
+    for month in set(months) - full:
+        # A month without rows is overwritten with an empty file, since writing by month
+        # leaves months alone that the written rows do not have.
+        name = "__HIVE_DEFAULT_PARTITION__" if month is None else month
+        empty = rows.limit(0).drop(REPORT_MONTH_COLUMN)
+        empty.write.mode("overwrite").parquet(f"{path}/{REPORT_MONTH_COLUMN}={name}")
+
+
 def insert_new_rows(
     spark: SparkSession,
     new_rows: DataFrame,

@@ -33,6 +33,7 @@ CASES = [
     ("monthly_revenue", q.monthly_revenue, q.MONTHLY_REVENUE_SQL),
     ("top_products_by_month", q.top_products_by_month, q.TOP_PRODUCTS_BY_MONTH_SQL),
     ("sales_by_month_state_product", q.sales_by_month_state_product, q.SALES_BY_MONTH_STATE_PRODUCT_SQL),
+    ("month_restatements", q.month_restatements, q.MONTH_RESTATEMENTS_SQL),
     ("product_price_changes", q.product_price_changes, q.PRODUCT_PRICE_CHANGES_SQL),
     ("invalid_number_values", q.invalid_number_values, q.INVALID_NUMBER_VALUES_SQL),
 ]
