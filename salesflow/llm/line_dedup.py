@@ -44,28 +44,27 @@ def _slot(word_hash: Column) -> Column:
     return F.pmod(word_hash, F.lit(RARITY_SLOTS)).cast("int")
 
 
-def _rarity_table(rows: DataFrame) -> bytes:
-    """One byte per slot of word hashes: how common its words are, as a rounded logarithm.
+def _rarity_table(rows: DataFrame) -> Column:
+    """One number per slot of word hashes: how common its words are, as a rounded logarithm.
 
     The table has the same size for every corpus. Any fixed order of words gives the same
     matches; this one only makes them cheap to find.
     """
     words = rows.select(F.explode(_words("text")).alias("w"))
     counts = words.groupBy(_slot(F.xxhash64("w")).alias("slot")).agg(F.count(F.lit(1)).alias("n"))
-    table = bytearray(b"\x01" * RARITY_SLOTS)
+    table = ["1"] * RARITY_SLOTS
     for row in counts.collect():
-        table[row.slot] = min(127, 1 + int(2 * math.log2(row.n)))
-    return bytes(table)
+        table[row.slot] = str(min(127, 1 + int(2 * math.log2(row.n))))
+    # Written as text, which Spark turns into an array once, when it plans the query.
+    return F.split(F.lit(",".join(table)), ",").cast("array<long>")
 
 
-def _word_set(line: Column, table: bytes) -> Column:
+def _word_set(line: Column, table: Column) -> Column:
     """The distinct words of a line as longs, rarest first: how common the slot is, then the hash."""
 
     def rank(word: Column) -> Column:
-        common = F.ascii(F.substring(F.lit(table), _slot(word) + 1, 1))
-        return F.coalesce(
-            F.shiftleft(common.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word, 8)), F.lit(0)
-        )
+        common = F.get(table, _slot(word))
+        return F.shiftleft(common, 56).bitwiseOR(F.shiftrightunsigned(word, 8))
 
     hashes = F.array_distinct(F.transform(_words(line), lambda w: F.xxhash64(w)))
     return F.sort_array(F.transform(hashes, rank))
@@ -95,6 +94,16 @@ def _may_match(a_size: Column, b_size: Column, a_marks: Column, b_marks: Column,
     return (F.least(a_size, b_size) >= shared) & (F.bit_count(a_marks.bitwiseXOR(b_marks)) <= both - 2 * shared)
 
 
+def _wide_marks(sets: DataFrame) -> DataFrame:
+    """``id, size`` and 512 bits of each set, made as its marks are: in eight columns of 64."""
+    words = sets.select("id", F.explode("set").alias("word")).select("id", F.xxhash64("word").alias("h"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("h").bitwiseAND(F.lit(63)).cast("int"))
+    part = F.shiftright("h", 6).bitwiseAND(F.lit(7))
+    return words.groupBy("id").agg(
+        F.count(F.lit(1)).alias("size"), *[F.coalesce(F.bit_xor(F.when(part == i, bit)), F.lit(0)).alias(f"m{i}") for i in range(8)]
+    )
+
+
 def _family_firsts(classes: DataFrame, similarity: float) -> DataFrame:
     """``a, b``: for set ``b`` the earliest set that may match among the first of its neighbours."""
     held = F.struct("id", "size", "marks")
@@ -150,6 +159,14 @@ def _verified(pairs: DataFrame, classes: DataFrame, rows: DataFrame, similarity:
     words = F.transform("wanted", lambda w: F.struct(w["id"].alias("id"), F.get("parts", w["line"]).alias("words")))
     sets = found.select(F.inline(words)).select("id", F.array_distinct(_words("words")).alias("set"))
     sets = stored(sets, "line-words")
+    # Long lines fill the 64 bits of their marks; more bits tell them apart without moving their words.
+    marks = stored(_wide_marks(sets), "line-marks")
+    columns = marks.columns[1:]
+    for t in "ab":
+        pairs = pairs.join(marks.toDF(t, *[f"{t}_{c}" for c in columns]), t)
+    apart = sum(F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in columns[1:])
+    both = F.col("a_size") + F.col("b_size")
+    pairs = stored(pairs.where(apart <= both * ((1 - similarity) / (1 + similarity)) + 1e-9).select("a", "b"), "line-pairs")
     for t in "ab":
         pairs = pairs.join(sets.toDF(t, f"{t}_set"), t)
     common = F.size(F.array_intersect("a_set", "b_set"))
