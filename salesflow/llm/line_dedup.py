@@ -7,8 +7,8 @@ positions in both sets and a few bits that describe each whole set rule out most
 remaining pairs are verified over their texts. A line goes when an earlier line (by document, then
 line number) matches it; both are taken from the input, so a removed line still removes later ones.
 
-One earlier match is enough. Each line is therefore first compared with the earliest line that shares
-two neighbouring prefix words with it, which settles families of copies in one comparison a line.
+One earlier match is enough. Each line is therefore first compared with the nearest of a few early lines
+that share two neighbouring prefix words with it, which settles most of a family in one comparison a line.
 Only lines still without a match are searched for in full.
 
 Nulls and odd rows: a null text has no lines and stays null; lines without words are always kept; a
@@ -28,7 +28,8 @@ from salesflow.sources.scratch import stored
 
 SIMILARITY = 0.8
 RARITY_SLOTS = 1 << 16
-NEIGHBOURS = 4  # pairs of prefix words by which a line looks for the first of its family
+NEIGHBOURS = 4  # pairs of prefix words by which a line looks for its family
+EARLY = 16  # early lines of a family from which the nearest one is compared
 SPACE = " \t\n\x0b\f\r"
 
 
@@ -105,16 +106,34 @@ def _wide_marks(sets: DataFrame) -> DataFrame:
 
 
 def _family_firsts(classes: DataFrame, similarity: float) -> DataFrame:
-    """``a, b``: for set ``b`` the earliest set that may match among the first of its neighbours."""
-    held = F.struct("id", "size", "marks")
+    """``a, b``: for set ``b`` the likeliest match among early sets of its neighbours.
+
+    The sets that share two neighbouring prefix words are dealt into ``EARLY`` hands, and the earliest
+    of each hand is tried: in a family whose members differ in many places, one set is like only some
+    of the others. Marks tell which of them is nearest.
+    """
     near = F.transform(
-        F.sequence(F.lit(1), F.least(F.size("prefix") - 1, F.lit(NEIGHBOURS))),
+        F.sequence(F.lit(1), F.size("prefix") - 1),
         lambda i: F.xxhash64(F.get("prefix", i - 1), F.get("prefix", i)),
     )
+    # Sets that share some of these pairs mostly share some of the smallest hashes, too.
+    near = F.slice(F.sort_array(near), 1, NEIGHBOURS)
     placed = classes.where(F.size("prefix") > 1).select("id", "size", "marks", F.explode(near).alias("near"))
-    first = placed.withColumn("a", F.min(held).over(Window.partitionBy("near"))).where("a.id < id")
-    alike = _may_match(F.col("a.size"), F.col("size"), F.col("a.marks"), F.col("marks"), similarity)
-    return first.where(alike).groupBy(F.col("id").alias("b")).agg(F.min("a.id").alias("a")).select("a", "b")
+    met = placed.groupBy("near").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("near")
+    placed = stored(placed.join(met, "near"), "line-families")
+    hand = F.pmod(F.xxhash64("id"), F.lit(EARLY)).alias("hand")
+    hands = placed.groupBy("near", hand).agg(F.min(F.struct("id", "size", "marks")).alias("a"))
+    early = hands.groupBy("near").agg(F.collect_list("a").alias("early"))
+
+    def earlier(a: Column) -> Column:
+        return (a["id"] < F.col("id")) & _may_match(a["size"], F.col("size"), a["marks"], F.col("marks"), similarity)
+
+    def distance(a: Column) -> Column:
+        return F.struct(F.bit_count(a["marks"].bitwiseXOR(F.col("marks"))).alias("apart"), a["id"].alias("id"))
+
+    nearest = F.array_min(F.transform(F.filter("early", earlier), distance))
+    found = placed.join(early, "near").select(F.col("id").alias("b"), nearest.alias("a")).where("a is not null")
+    return found.groupBy("b").agg(F.min("a").alias("a")).select("a.id", "b").toDF("a", "b")
 
 
 def _candidates(classes: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:

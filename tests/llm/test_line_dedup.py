@@ -23,9 +23,10 @@ def plain_removals(docs):
     return found
 
 
-@pytest.mark.parametrize("neighbours", [1, 4])
-def test_removed_lines_equal_comparing_all_lines(spark, monkeypatch, neighbours):
+@pytest.mark.parametrize(("neighbours", "early"), [(1, 1), (4, 16)])
+def test_removed_lines_equal_comparing_all_lines(spark, monkeypatch, neighbours, early):
     monkeypatch.setattr(line_dedup, "NEIGHBOURS", neighbours)
+    monkeypatch.setattr(line_dedup, "EARLY", early)
     rng = random.Random(6)
     words = [f"w{i}" for i in range(60)]
     base = [[rng.choice(words) for _ in range(rng.randint(1, 40))] for _ in range(30)]
