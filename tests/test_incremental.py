@@ -1,3 +1,5 @@
+import datetime as dt
+
 from salesflow.plans.incremental import ingest_by_arrival
 from salesflow.plans.publish_jobs import ORDERS_PUBLISH_FAIL_FAST_SQL
 from salesflow.sources.audit_tables import AuditTables
@@ -24,3 +26,26 @@ def test_restarted_ingest_equals_batch_publish(spark, data_root, scratch):
     assert {r["count"] for r in runs} == {2}
     committed = spark.read.parquet(commits).select("arrival_id").distinct().count()
     assert committed == arrivals.count()
+
+
+def test_jobs_per_day_stay_few(spark, scratch):
+    # Made-up order lines: one file a day, each repeating the line of the day before.
+    columns = ["source_file", "order_id", "product", "quantity_ordered", "price_each", "order_date", "purchase_address"]
+
+    def jobs(days):
+        line = ("Lamp", "1", "9.99", "01/05/24 10:00", "1 Main St")
+        rows = [(f"f{d:02}.csv", str(d - back), *line) for d in range(days) for back in (0, 1)]
+        arrivals = [(d, f"f{d:02}.csv", dt.datetime(2024, 1, 1 + d)) for d in range(days)]
+        at = f"{scratch}/{days}"
+        spark.sparkContext.setJobGroup(at, "ingest")
+        progress = ingest_by_arrival(
+            spark, spark.createDataFrame(rows, columns), spark.createDataFrame(arrivals, ["arrival_id", "source_file", "arrived_at"]),
+            f"{at}/out", f"{at}/commits", AuditTables(f"inc{days}.process_log", f"inc{days}.error_log", f"{at}/audit"),
+        )
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert progress.rows_inserted == days + 1
+        added = {r["arrival_id"]: r["inserted_rows"] for r in spark.read.parquet(f"{at}/commits").collect()}
+        assert added == {d: 1 + (d == 0) for d in range(days)}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(at))
+
+    assert jobs(8) - jobs(3) <= 5 * 3
