@@ -17,7 +17,7 @@ from salesflow.constants import CSV_HEADER_NAMES, DATA_COLUMNS, MSG_NULL_COLUMNS
 from salesflow.functions.dates import parse_order_time
 from salesflow.functions.fingerprints import concat_sha256, json_sha256, with_normal_forms
 from salesflow.functions.values import is_plain_price, is_plain_quantity
-from salesflow.sources.scratch import new_folder
+from salesflow.sources.scratch import new_folder, stored
 
 _N = "__rows"
 
@@ -388,11 +388,24 @@ def mistyped_rows(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataF
     deleting one character leaves: a replaced character shows as the same text left at the same place,
     an inserted one as a text left that equals the other value. Only values with other company in
     their column, all else equal, are indexed at all. Rows found by hash are verified.
+
+    Two rows that differ in one column agree in the whole first or the whole second half of the
+    columns, so rows that share neither half with another row are left out first, by two hashes each.
     """
     path = new_folder(df.sparkSession, "distinct-rows")
     df.select(*columns).distinct().withColumn("id", F.monotonically_increasing_id()).write.parquet(path)
     rows = df.sparkSession.read.parquet(path)
 
+    middle = len(columns) // 2
+    halves = [
+        F.xxhash64(F.lit(i), F.concat(F.lit(""), *[F.col(c).isNull().cast("string") for c in half]), *half)
+        for i, half in enumerate((columns[:middle], columns[middle:]))
+    ]
+    shared = rows.select("id", F.explode(F.array(*halves)).alias("half"))
+    met = shared.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    alike = stored(shared.join(met, "half", "left_semi").select("id").distinct(), "rows-sharing-half")
+    rows = stored(rows.join(alike, "id", "left_semi"), "rows-to-compare")
+
     def others(column: str) -> Column:
         rest = [c for c in columns if c != column]
         return F.xxhash64(F.lit(column), F.concat(*[F.col(c).isNull().cast("string") for c in rest]), *rest)

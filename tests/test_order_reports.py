@@ -1,7 +1,8 @@
 import pytest
 
+from salesflow.constants import DATA_COLUMNS
 from salesflow.functions.positions import with_previous_row
-from salesflow.operators import sales
+from salesflow.operators import quality, sales
 from salesflow.plans import order_reports as q
 from tests.oracle import assert_same
 
@@ -86,3 +87,12 @@ def test_previous_rows_pass_from_one_range_to_the_next(spark):
         last[g] = (t, v)
     found = with_previous_row(df, ["g"], "t", num_partitions=40).collect()
     assert {(r["g"], r["t"]): r["previous"] and tuple(r["previous"][1:]) for r in found} == want
+
+
+def test_only_rows_with_a_like_row_are_indexed_for_typing_errors(spark):
+    # Made-up order lines: 50 that differ in most columns, and one of them with a typing error.
+    rows = [(str(1000 + 7 * i), f"Lamp {i}", "1", f"{i}.99", "01/05/24 10:00", f"{i} Main St") for i in range(50)]
+    rows.append((*rows[3][:5], "3 Main Sst"))
+    found = quality.mistyped_rows(spark.createDataFrame(rows, list(DATA_COLUMNS)))
+    assert spark.read.parquet(*found.inputFiles()).select(*DATA_COLUMNS).distinct().count() == 2
+    assert [(r["column_name"], r["other_value"]) for r in found.collect()] == [("purchase_address", "3 Main St")]
