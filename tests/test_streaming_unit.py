@@ -24,3 +24,19 @@ def test_hot_row_is_deduplicated_in_two_levels(spark, scratch):
     assert out.where(F.col("product") == "Lamp").count() == 1
     operators = query.lastProgress["stateOperators"]
     assert len(operators) == 2
+
+
+def test_state_lies_on_disk(spark, scratch):
+    # Made-up order lines.
+    rows = [("f.csv", i, str(i), "Cup", "2", "1.00", "02/05/24 11:00", None) for i in range(20)]
+    spark.createDataFrame(rows, ["source_file", "line_no", *DATA_COLUMNS]).coalesce(1).write.parquet(f"{scratch}/in/0")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    query = start_folder_ingest(
+        spark, f"{scratch}/in", spark.read.parquet(f"{scratch}/in/0").schema, f"{scratch}/out", f"{scratch}/ckpt",
+        state_partitions=2,
+    )
+    query.awaitTermination()
+    assert read_stream_output(spark, f"{scratch}/out").count() == 20
+    for operator in query.lastProgress["stateOperators"]:
+        assert any(name.startswith("rocksdb") for name in operator["customMetrics"])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
