@@ -28,7 +28,7 @@ def test_hot_row_is_deduplicated_in_two_levels(spark, scratch):
 
 def test_state_lies_on_disk(spark, scratch):
     # Made-up order lines.
-    rows = [("f.csv", i, str(i), "Cup", "2", "1.00", "02/05/24 11:00", None) for i in range(20)]
+    rows = [("f.csv", i, str(i), "Cup", "2", "1.00", "02/05/24 11:00", "1 Main St") for i in range(20)]
     spark.createDataFrame(rows, ["source_file", "line_no", *DATA_COLUMNS]).coalesce(1).write.parquet(f"{scratch}/in/0")
     before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     query = start_folder_ingest(
