@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from salesflow.constants import DATA_COLUMNS
-from salesflow.streaming.ingest import read_stream_output, start_folder_ingest
+from salesflow.streaming.ingest import _unique_rows, order_stream, read_stream_output, start_folder_ingest
 
 
 def test_hot_row_is_deduplicated_in_two_levels(spark, scratch):
@@ -40,3 +40,21 @@ def test_state_lies_on_disk(spark, scratch):
     for operator in query.lastProgress["stateOperators"]:
         assert any(name.startswith("rocksdb") for name in operator["customMetrics"])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
+def test_only_needed_columns_are_moved_to_find_unique_rows(spark):
+    # Made-up order lines: two that differ in their address only, and a copy.
+    rows = [("f.csv", i, "1", "Cup", "2", "1.00", "02/05/24 11:00", a) for i, a in enumerate(["1 Main St", "2 Main St", "2 Main St"])]
+    unique = _unique_rows(spark.createDataFrame(rows, ["source_file", "line_no", *DATA_COLUMNS]), ["order_date"])
+    assert [tuple(r) for r in unique.collect()] == [("02/05/24 11:00",)] * 2
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, scratch):
+    folders = 10 * spark.sparkContext.defaultParallelism
+    rows = spark.range(folders).withColumn("folder", F.col("id"))
+    rows.write.partitionBy("folder").parquet(f"{scratch}/in")
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    order_stream(spark, f"{scratch}/in", rows.drop("folder").schema)
+    stages = [s for job in set(tracker.getJobIdsForGroup()) - before for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks <= spark.sparkContext.defaultParallelism for s in stages)
