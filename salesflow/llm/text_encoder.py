@@ -40,24 +40,35 @@ class TextEncoder(dict):
             spec = json.load(f)
         self.by_word = drops_space(spec)
         self.letters = _byte_letters()
-        self.pieces: dict[str, bytes] = {}
+        self.tokenize = self.tokenizer.model.tokenize
+        self.marks: dict[str, bytes] = {}
+        largest = min(max(self.tokenizer.get_vocab().values(), default=0), np.iinfo(dtype).max)
+        self.id_bytes = [self._ids([k]) for k in range(largest + 1)] if self.by_word else []
 
     def _ids(self, ids: list[int]) -> bytes:
         return np.array(ids, self.dtype).tobytes()
 
     def _piece(self, piece: str) -> bytes:
         """Ids of one run of letters or of punctuation, through the model alone."""
-        if piece not in self.pieces:
-            text = piece.encode().decode("latin-1").translate(self.letters)
-            self.pieces[piece] = self._ids([t.id for t in self.tokenizer.model.tokenize(text)])
-        return self.pieces[piece]
+        # Printable ASCII stands for itself in the vocabulary.
+        text = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+        return b"".join([self.id_bytes[t.id] for t in self.tokenize(text)])
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-            self.pieces.clear()
+            self.marks.clear()
         if plain := _PLAIN.fullmatch(word):
-            ids = self._piece(plain[1].lower()) + (self._piece(plain[2]) if plain[2] else b"")
+            letters, marks = plain.groups()
+            letters = letters.lower()
+            # The letters alone are a word too, so they are remembered among the words.
+            ids = self.get(letters)
+            if ids is None:
+                ids = self[letters] = self._piece(letters)
+            if marks:
+                if marks not in self.marks:
+                    self.marks[marks] = self._piece(marks)
+                ids += self.marks[marks]
         else:
             ids = self._ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = ids

@@ -389,6 +389,15 @@ def test_word_wise_encoding_equals_whole_texts(tokenizer):
         assert encoder.encode(text) == np.array(whole, "<u2").tobytes()
 
 
+def test_letters_are_encoded_once_for_all_their_spellings(tokenizer):
+    encoder, asked = TextEncoder(tokenizer, "<u2"), []
+    model = encoder.tokenize
+    encoder.tokenize = lambda text: asked.append(text) or model(text)
+    text = "Lamp, LAMP lamp lamp, (lamp"
+    assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
+    assert asked == ["lamp", ","] and "lamp" in encoder
+
+
 def test_token_files_round_trip(spark, docs, texts, tokenizer, scratch):
     twice = docs.unionAll(docs.where("doc_id = 2")).unionAll(docs.where("doc_id = 3").withColumn("doc_id", F.lit(None).cast("long")))
     path = f"{scratch}/tokens"
