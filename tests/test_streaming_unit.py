@@ -1,7 +1,14 @@
 from pyspark.sql import functions as F
 
 from salesflow.constants import DATA_COLUMNS
-from salesflow.streaming.ingest import _unique_rows, order_stream, read_stream_output, start_folder_ingest
+from salesflow.streaming.ingest import (
+    _unique_rows,
+    order_stream,
+    read_stream_output,
+    small_files_read_evenly,
+    start_folder_ingest,
+    start_watermarked_dedup,
+)
 
 
 def test_hot_row_is_deduplicated_in_two_levels(spark, scratch):
@@ -58,3 +65,25 @@ def test_many_folders_are_listed_by_few_tasks(spark, scratch):
     order_stream(spark, f"{scratch}/in", rows.drop("folder").schema)
     stages = [s for job in set(tracker.getJobIdsForGroup()) - before for s in tracker.getJobInfo(job).stageIds]
     assert stages and all(tracker.getStageInfo(s).numTasks <= spark.sparkContext.defaultParallelism for s in stages)
+
+
+def test_a_running_stream_lists_many_folders_by_few_tasks(spark, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    folders = max(40, 10 * cores)
+    # Made-up order lines, one in each folder.
+    rows = spark.range(folders).selectExpr(
+        "id AS folder", "string(id) AS order_id", "'Cup' AS product", "'2' AS quantity_ordered",
+        "'1.00' AS price_each", "'02/05/24 11:00' AS order_date", "string(null) AS purchase_address",
+    )
+    rows.write.partitionBy("folder").parquet(f"{scratch}/in")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    with small_files_read_evenly(spark):
+        query = start_watermarked_dedup(
+            spark, f"{scratch}/in", rows.drop("folder").schema, f"{scratch}/out", f"{scratch}/ckpt", state_partitions=2
+        )
+        query.awaitTermination()
+    assert read_stream_output(spark, f"{scratch}/out").count() == folders
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks <= 2 * cores for s in stages)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
